@@ -33,7 +33,7 @@ class ScoreRule:
         """(w_denied*denied + w_stale*stale + w_missing*missing) / total as a double.
 
         With whole-number weights the numerator is summed exactly as an integer
-        and divided once in double precision.
+        and divided once in double precision. NULL when ``total`` is zero.
         """
         weights = (self.w_denied, self.w_stale, self.w_missing)
         if all(float(w).is_integer() for w in weights):
@@ -48,7 +48,7 @@ class ScoreRule:
                 + F.lit(float(self.w_stale)) * stale.cast("double")
                 + F.lit(float(self.w_missing)) * missing.cast("double")
             )
-        return num / total.cast("double")
+        return F.try_divide(num, total.cast("double"))
 
     def level(self, score: Column) -> Column:
         return (

@@ -5,6 +5,9 @@ from ``schema_of_variant`` so a JSON null (``VOID``), a number and a string are
 told apart without any Python code. The checks: the body is one JSON object,
 no field is missing, none is extra, none is JSON null, amounts are numbers and
 every other field a string, enum values are exact, and times are ISO-8601.
+
+The per-field checks are generated as one Spark SQL expression, so building
+them costs a single call into the JVM however many fields the contracts have.
 """
 
 from __future__ import annotations
@@ -14,9 +17,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimguard.functions.times import parse_iso_time
+from claimguard.functions.times import parse_iso_time_sql
 from claimguard.sources.contracts import Contract
 
+NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+
+
+def _lit(s: str) -> str:
+    """A Spark SQL string literal (raw, so backslashes are kept as written)."""
+    assert "'" not in s
+    return f"r'{s}'"
+
 
 def parse_body(text: Column) -> Column:
     """VARIANT of the JSON text; NULL when it is not valid JSON (or repeats a key)."""
@@ -27,80 +38,79 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
 
 
-def field_type(v: Column, name: str) -> Column:
-    """Variant type name of a top-level field: STRING, BIGINT, DECIMAL(..), VOID, ...; NULL if absent."""
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
+def _type_sql(doc: str, name: str) -> str:
+    return f"schema_of_variant(try_variant_get({doc}, '$.{name}', 'variant'))"
 
 
-def is_number_type(t: Column) -> Column:
-    return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith(
-        "DECIMAL"
-    )
+def _is_number_sql(t: str) -> str:
+    types = ", ".join(f"'{x}'" for x in NUMBER_TYPES)
+    return f"({t} IN ({types}) OR startswith({t}, 'DECIMAL'))"
 
 
-def field_value(v: Column, contract: Contract, name: str) -> Column:
-    """The field's value when its JSON type matches the contract, else NULL."""
-    t = field_type(v, name)
+def _value_sql(doc: str, contract: Contract, name: str) -> str:
+    t = _type_sql(doc, name)
     if name in contract.numbers:
-        return F.when(is_number_type(t), F.try_variant_get(v, f"$.{name}", "double"))
-    return F.when(t == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
+        return f"CASE WHEN {_is_number_sql(t)} THEN try_variant_get({doc}, '$.{name}', 'double') END"
+    return f"CASE WHEN {t} = 'STRING' THEN try_variant_get({doc}, '$.{name}', 'string') END"
+
 
+def typed_payload_sql(doc: str, contract: Contract) -> str:
+    parts = ", ".join(f"'{f}', {_value_sql(doc, contract, f)}" for f in contract.fields)
+    return f"named_struct({parts})"
 
-def typed_payload(v: Column, contract: Contract) -> Column:
-    """Struct of the contract's fields in order, typed, NULL where absent or mistyped."""
-    return F.struct(*[field_value(v, contract, f).alias(f) for f in contract.fields])
 
+def typed_payload(doc_col: str, contract: Contract) -> Column:
+    """Struct of the contract's fields in order, typed, NULL where absent or mistyped.
 
-def violations(text: Column, v: Column, contract: Contract) -> Column:
-    """Array of broken rules of an object body against ``contract`` (empty when valid)."""
-    keys = F.json_object_keys(text)
-    expected = F.array(*[F.lit(f) for f in contract.fields])
-    extra = F.array_except(keys, expected)
-    reasons = [
-        F.when(F.size(extra) > 0, F.concat(F.lit("extra field: "), F.array_join(extra, ",")))
-    ]
+    ``doc_col`` names a column holding the parsed VARIANT.
+    """
+    return F.expr(typed_payload_sql(f"`{doc_col}`", contract))
+
+
+def violations_sql(text: str, doc: str, contract: Contract) -> str:
+    """SQL array of broken rules of an object body against ``contract``."""
+    keys = f"json_object_keys({text})"
+    expected = "array(" + ", ".join(f"'{f}'" for f in contract.fields) + ")"
+    extra = f"array_except({keys}, {expected})"
+    reasons = [f"CASE WHEN size({extra}) > 0 THEN concat('extra field: ', array_join({extra}, ',')) END"]
     for f in contract.fields:
-        t = field_type(v, f)
-        if f in contract.numbers:
-            type_ok = is_number_type(t)
-        else:
-            type_ok = t == "STRING"
-        r = (
-            F.when(~F.array_contains(keys, f), F.lit(f"missing field: {f}"))
-            .when(t == "VOID", F.lit(f"null field: {f}"))
-            .when(~type_ok, F.lit(f"wrong type: {f}"))
-        )
-        value = F.try_variant_get(v, f"$.{f}", "string")
+        t = _type_sql(doc, f)
+        type_ok = _is_number_sql(t) if f in contract.numbers else f"{t} = 'STRING'"
+        value = f"try_variant_get({doc}, '$.{f}', 'string')"
+        branches = [
+            f"WHEN NOT array_contains({keys}, '{f}') THEN 'missing field: {f}'",
+            f"WHEN {t} = 'VOID' THEN 'null field: {f}'",
+            f"WHEN NOT ({type_ok}) THEN 'wrong type: {f}'",
+        ]
         if f in contract.enums:
-            r = r.when(~value.isin(*contract.enums[f]), F.lit(f"value not allowed: {f}"))
+            allowed = ", ".join(f"'{x}'" for x in contract.enums[f])
+            branches.append(f"WHEN NOT ({value} IN ({allowed})) THEN 'value not allowed: {f}'")
         if f in contract.times:
-            r = r.when(parse_iso_time(value).isNull(), F.lit(f"not a date-time: {f}"))
-        reasons.append(r)
-    return F.array_compact(F.array(*reasons))
+            branches.append(f"WHEN {parse_iso_time_sql(value)} IS NULL THEN 'not a date-time: {f}'")
+        reasons.append("CASE " + " ".join(branches) + " END")
+    return "array_compact(array(" + ", ".join(reasons) + "))"
 
 
-def contract_reason(topic: Column, text: Column, contracts: Iterable[Contract]) -> Column:
-    """NULL when ``text`` is one JSON object meeting its topic's contract, else a reason.
+def contract_reason(
+    topic_col: str, text_col: str, doc_col: str, contracts: Iterable[Contract]
+) -> Column:
+    """NULL when the body is one JSON object meeting its topic's contract, else a reason.
 
-    Blanks around the JSON are allowed; an unknown topic is a reject.
+    Arguments name columns: the topic, the JSON text (blanks around it allowed)
+    and its parsed VARIANT. An unknown topic is a reject.
     """
     contracts = list(contracts)
-    v = parse_body(text)
-    known = F.lit(False)
-    for c in contracts:
-        known = known | (topic == c.topic)
-    return (
-        F.when(~known | topic.isNull(), F.lit("unknown topic"))
-        .when(v.isNull(), F.lit("not valid JSON"))
-        .when(~is_object(v), F.lit("not a JSON object"))
-        .otherwise(_branch_value(topic, text, v, contracts))
+    topic, text, doc = f"`{topic_col}`", f"`{text_col}`", f"`{doc_col}`"
+    known = ", ".join(f"'{c.topic}'" for c in contracts)
+    per_topic = " ".join(
+        f"WHEN {topic} = '{c.topic}' THEN nullif(array_join({violations_sql(text, doc, c)}, '; '), '')"
+        for c in contracts
     )
-
-
-def _branch_value(topic: Column, text: Column, v: Column, contracts: Iterable[Contract]) -> Column:
-    out = None
-    for c in contracts:
-        joined = F.array_join(violations(text, v, c), "; ")
-        val = F.when(joined != "", joined)
-        out = F.when(topic == c.topic, val) if out is None else out.when(topic == c.topic, val)
-    return out
+    sql = (
+        f"CASE WHEN {topic} IS NULL OR NOT ({topic} IN ({known})) THEN 'unknown topic' "
+        f"WHEN {doc} IS NULL THEN 'not valid JSON' "
+        f"WHEN NOT coalesce(startswith(schema_of_variant({doc}), 'OBJECT<'), false) "
+        f"THEN 'not a JSON object' "
+        f"ELSE CASE {per_topic} END END"
+    )
+    return F.expr(sql)

@@ -44,6 +44,14 @@ def parse_iso_time(text: Column | str) -> Column:
     return F.when(is_iso_time(t), F.try_to_timestamp(trimmed, F.lit(SPARK_PARSE_FORMAT)))
 
 
+def parse_iso_time_sql(expr: str) -> str:
+    """Spark SQL text of ``parse_iso_time`` applied to the SQL expression ``expr``."""
+    return (
+        f"CASE WHEN {expr} RLIKE r'{ISO_TIME_PATTERN}' THEN try_to_timestamp("
+        f"regexp_replace({expr}, r'(\\.\\d{{1,6}})\\d*', '$1'), \"{SPARK_PARSE_FORMAT}\") END"
+    )
+
+
 def utc_text(ts: Column | str) -> Column:
     """Format a timestamp as UTC text ``yyyy-MM-ddTHH:mm:ssZ`` (fraction dropped).
 

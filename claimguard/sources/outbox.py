@@ -40,9 +40,11 @@ def header(contract: Contract) -> bytearray:
 
 def contract_check(outbox: DataFrame, contracts: tuple[Contract, ...] = ALL_CONTRACTS) -> DataFrame:
     """One row per event: ``valid`` and, for rejects, a ``reason`` naming a broken rule."""
-    text = strip_blanks(F.col("body"))
-    reason = J.contract_reason(F.col("topic"), text, contracts)
-    return outbox.select("event_id", "topic", reason.alias("reason"), "batch_no", "body").select(
+    parsed = outbox.withColumn("_text", strip_blanks(F.col("body"))).withColumn(
+        "_doc", J.parse_body(F.col("_text"))
+    )
+    reason = J.contract_reason("topic", "_text", "_doc", contracts)
+    return parsed.select("event_id", "topic", reason.alias("reason"), "batch_no", "body").select(
         "event_id",
         "topic",
         F.col("reason").isNull().alias("valid"),
@@ -64,9 +66,9 @@ def _by_topic(contracts, make) -> Column:
 
 def publish_keyed(checked: DataFrame, contracts: tuple[Contract, ...] = ALL_CONTRACTS) -> DataFrame:
     """Accepted records as keyed framed records: event_id, topic, key, value (+ batch_no)."""
-    ok = checked.where(F.col("valid"))
     text = strip_blanks(F.col("body"))
-    doc = J.parse_body(text)
+    ok = checked.where(F.col("valid")).withColumn("_doc", J.parse_body(text))
+    doc = F.col("_doc")
     key = _by_topic(contracts, lambda c: F.try_variant_get(doc, f"$.{c.key_field}", "string"))
     head = _by_topic(contracts, lambda c: F.lit(header(c)))
     value = F.concat(head, F.encode(text, "UTF-8"))

@@ -100,7 +100,7 @@ def typed_scan(wire: DataFrame, topic: str = "claim-status") -> DataFrame:
     d = with_decoding(wire.where(F.col("topic") == topic).dropDuplicates(WIRE_ID))
     return d.where(F.col("drop_reason").isNull()).select(
         "key",
-        J.typed_payload(F.col("doc"), contract).alias("payload"),
+        J.typed_payload("doc", contract).alias("payload"),
         "log_partition",
         "log_offset",
     )
@@ -150,7 +150,7 @@ def latest_by_key(wire: DataFrame) -> DataFrame:
 def with_verdicts(wire: DataFrame, contracts: tuple[Contract, ...] = RECORD_CONTRACTS) -> DataFrame:
     """Every distinct record with ``verdict`` (valid / rejected / dropped) and ``reason``."""
     d = with_decoding(wire.dropDuplicates(WIRE_ID))
-    reject = J.contract_reason(F.col("topic"), F.col("body"), contracts)
+    reject = J.contract_reason("topic", "body", "doc", contracts)
     d = d.withColumn("_reject", F.when(F.col("drop_reason").isNull(), reject))
     return d.withColumn(
         "verdict",
@@ -162,9 +162,12 @@ def with_verdicts(wire: DataFrame, contracts: tuple[Contract, ...] = RECORD_CONT
 
 def as_landing(valid: DataFrame, contract: Contract) -> DataFrame:
     """Valid records of one topic in the landing envelope (log_key, payload, ...)."""
-    return valid.where(F.col("topic") == contract.topic).select(
+    one = valid.where(F.col("topic") == contract.topic).withColumn(
+        "_doc", J.parse_body(F.col("body"))
+    )
+    return one.select(
         F.col("record_key").alias("log_key"),
-        J.typed_payload(J.parse_body(F.col("body")), contract).alias("payload"),
+        J.typed_payload("_doc", contract).alias("payload"),
         "log_partition",
         "log_offset",
         "log_time",

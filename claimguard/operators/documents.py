@@ -16,7 +16,7 @@ def document_summary_state(document_records: DataFrame) -> DataFrame:
     counts again. Columns: claim_id, first_uploaded_ts, document_count.
     """
     return (
-        distinct_records(document_records)
+        distinct_records(document_records, ["claim_id", "uploaded_ts"])
         .groupBy("claim_id")
         .agg(
             F.min("uploaded_ts").alias("first_uploaded_ts"),

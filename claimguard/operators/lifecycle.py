@@ -22,15 +22,17 @@ def alert_lifecycle(
     partitioned by claim and never gathers more than one claim's records.
     """
     cols = ["claim_id", "log_time", "_table", "log_offset", "log_partition", "_status"]
-    subs = distinct_records(submission_records).select(
+    subs = distinct_records(submission_records, ["claim_id", "log_time"]).select(
         "claim_id", "log_time", F.lit(0).alias("_table"), "log_offset", "log_partition",
         F.lit(None).cast("struct<event_ts:timestamp,log_offset:bigint,log_partition:int,new_status:string>").alias("_status"),
     )
-    stats = distinct_records(status_records).select(
+    stats = distinct_records(
+        status_records, ["claim_id", "log_time", "event_ts", "new_status"]
+    ).select(
         "claim_id", "log_time", F.lit(1).alias("_table"), "log_offset", "log_partition",
         F.struct("event_ts", "log_offset", "log_partition", "new_status").alias("_status"),
     )
-    docs = distinct_records(document_records).select(
+    docs = distinct_records(document_records, ["claim_id", "log_time"]).select(
         "claim_id", "log_time", F.lit(2).alias("_table"), "log_offset", "log_partition",
         F.lit(None).cast("struct<event_ts:timestamp,log_offset:bigint,log_partition:int,new_status:string>").alias("_status"),
     )

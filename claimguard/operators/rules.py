@@ -121,9 +121,7 @@ def claim_outcomes(
     A claim sent twice at different offsets yields two rows. Columns:
     claim_id, provider_id, current_status, has_documents, activity_ts.
     """
-    recs = distinct_records(submission_records).select(
-        "claim_id", "provider_id", "submitted_ts"
-    )
+    recs = distinct_records(submission_records, ["claim_id", "provider_id", "submitted_ts"])
     status = status_state.select(
         "claim_id", F.col("new_status").alias("_status"), F.col("event_ts").alias("_status_ts")
     )

@@ -32,10 +32,7 @@ def write_outputs(v: RiskViews, out: str) -> dict[str, str]:
     for the duration of the writes, so it is computed once, not four times.
     Overwrite mode: a rerun on the same input writes the same tables.
     """
-    shared = [v.status_state, v.documented, v.enriched_state]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with v.shared_state():
         paths = {}
         for name, key, prop in OUTPUTS:
             paths[name] = os.path.join(out, name)
@@ -43,9 +40,6 @@ def write_outputs(v: RiskViews, out: str) -> dict[str, str]:
         paths["payments"] = os.path.join(out, "payments")
         L.flatten_payments(v.landings.payments).write.mode("overwrite").parquet(paths["payments"])
         return paths
-    finally:
-        for df in shared:
-            df.unpersist()
 
 
 def risk_outputs_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -54,14 +54,15 @@ def signal_label(spark: SparkSession, folder: str) -> DataFrame:
 def write_snapshot(v: RiskViews, out: str) -> dict[str, str]:
     """Write the four current outputs once; every report then reads these files."""
     paths = {}
-    for name, df in (
-        ("enriched", v.enriched_state),
-        ("alerts", v.alerts_state),
-        ("breaches", v.breaches_state),
-        ("scores", v.scores_state),
-    ):
-        paths[name] = os.path.join(out, "snapshot", name)
-        df.write.mode("overwrite").parquet(paths[name])
+    with v.shared_state():
+        for name, df in (
+            ("enriched", v.enriched_state),
+            ("alerts", v.alerts_state),
+            ("breaches", v.breaches_state),
+            ("scores", v.scores_state),
+        ):
+            paths[name] = os.path.join(out, "snapshot", name)
+            df.write.mode("overwrite").parquet(paths[name])
     return paths
 
 

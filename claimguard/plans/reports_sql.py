@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from claimguard.plans.core_sql import RULES_CTE, fmt_sql
+from claimguard.plans.core_sql import (
+    ENRICHED_CLAIMS_SQL,
+    MISSING_DOCUMENT_ALERTS_SQL,
+    PROVIDER_RISK_SCORES_SQL,
+    RULES_CTE,
+    SLA_BREACHES_SQL,
+    fmt_sql,
+)
 
 _OUTPUTS = f"""{RULES_CTE},
 alerts AS (
@@ -78,13 +85,6 @@ SELECT CAST(row_number() OVER (ORDER BY alert_count DESC, breach_count DESC,
        breach_count, max_severity, {fmt_sql('sub_ts')} AS submitted_at
 FROM c"""
 
-from claimguard.plans.core_sql import (  # noqa: E402
-    ENRICHED_CLAIMS_SQL,
-    MISSING_DOCUMENT_ALERTS_SQL,
-    PROVIDER_RISK_SCORES_SQL,
-    SLA_BREACHES_SQL,
-)
-
 PROVIDER_LEADERBOARD_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY risk_score DESC NULLS LAST, provider_id) AS INTEGER)
          AS position, provider_id, provider_specialty, provider_region, provider_risk_tier,

@@ -8,8 +8,11 @@ subtrees from the same objects (and Spark can reuse their exchanges).
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import cached_property
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimguard.functions.scoring import DEFAULT_RULE, ScoreRule
@@ -86,6 +89,19 @@ class RiskViews:
     def scores_state(self) -> DataFrame:
         return rules.provider_risk_scores_state(self.outcomes, self.profile_state, self.rule)
 
+    @contextmanager
+    def shared_state(self):
+        """Persist the state several outputs share (memory, spilling to disk) while
+        the outputs are written, so it is computed once; released afterwards."""
+        frames = [self.status_state, self.profile_state, self.documented, self.enriched_state]
+        for df in frames:
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield self
+        finally:
+            for df in frames:
+                df.unpersist()
+
     # public outputs
     @property
     def enriched(self) -> DataFrame:

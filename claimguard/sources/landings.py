@@ -77,13 +77,20 @@ class Landings:
         return (self.submissions, self.statuses, self.documents, self.profiles, self.payments)
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Drop replayed rows: rows equal in (log_partition, log_offset) count once.
 
-    The shuffle is keyed on the record id, which is unique per record, so it is
-    balanced however skewed the business keys are.
+    Replayed rows are verbatim copies, so with ``cols`` the job keeps just those
+    columns plus the record id and takes distinct rows: a hash aggregate with
+    map-side combining over a narrow row. Without ``cols`` every column is kept
+    (deduplicated on the record id). Either way the shuffle is keyed on values
+    that include the unique record id, so it is balanced however skewed the
+    business keys are.
     """
-    return df.dropDuplicates(RECORD_ID)
+    if cols is None:
+        return df.dropDuplicates(RECORD_ID)
+    keep = list(dict.fromkeys(list(cols) + RECORD_ID))
+    return df.select(*keep).distinct()
 
 
 def _flatten(df: DataFrame, contract: Contract, renames: dict[str, str] | None = None) -> DataFrame:

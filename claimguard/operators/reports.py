@@ -163,3 +163,24 @@ def kpis(enriched: DataFrame, alerts: DataFrame, breaches: DataFrame, scores: Da
     return stacked.agg(
         *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names]
     )
+
+
+def public_records(df: DataFrame, limit: int | None = None, order=None) -> DataFrame:
+    """Report view of a table: metadata columns (leading ``_``) dropped, NaN shown as NULL.
+
+    With ``limit`` only the first ``limit`` rows in ``order`` (a bounded top-k) are kept.
+    """
+    from pyspark.sql.types import DoubleType, FloatType
+
+    cols = []
+    for f in df.schema.fields:
+        if f.name.startswith("_"):
+            continue
+        c = F.col(f.name)
+        if isinstance(f.dataType, (DoubleType, FloatType)):
+            c = F.nanvl(c, F.lit(None).cast(f.dataType)).alias(f.name)
+        cols.append(c)
+    out = df.select(*cols)
+    if limit is not None:
+        out = out.orderBy(*(order or [F.col(out.columns[0])])).limit(limit)
+    return out

@@ -6,6 +6,8 @@ cut-off (a calendar join), independently of the incremental Spark design.
 
 from __future__ import annotations
 
+import re
+
 from claimguard.plans.core_sql import (
     MISSING_DOCUMENT_ALERTS_SQL,
     PROVIDER_RISK_SCORES_SQL,
@@ -30,11 +32,13 @@ _LANDINGS = (
 
 
 def _received_by(sql: str, as_of: str) -> str:
-    """Wrap a statement so every landing view holds only rows received by ``as_of``."""
+    """Rewrite a statement so every landing holds only rows received by ``as_of``."""
     cut = f"epoch_us(log_time) <= epoch_us(TIMESTAMPTZ '{as_of.replace('T', ' ').replace('Z', '+00')}')"
-    ctes = ",\n".join(f"{t} AS (SELECT * FROM main.{t} WHERE {cut})" for t in _LANDINGS)
+    ctes = ",\n".join(f"cut_{t} AS (SELECT * FROM {t} WHERE {cut})" for t in _LANDINGS)
     body = sql.strip()
     assert body.startswith("WITH")
+    for t in _LANDINGS:
+        body = re.sub(rf"\b{t}\b", f"cut_{t}", body)
     return f"WITH {ctes},\n{body[4:]}"
 
 

@@ -38,3 +38,15 @@ def test_first_sync_creates_rows(spark):
     changes = _changes(spark, [("A1", "upsert", ("A1", "high", None), 0)])
     out = apply_changes(None, changes, "alert_id", ["batch_id"])
     assert [r.alert_id for r in out.collect()] == ["A1"]
+
+
+def test_public_records_hides_metadata_and_nan(spark):
+    from claimguard.operators.reports import public_records
+
+    df = spark.createDataFrame(
+        [("a", float("nan"), 1), ("b", 2.0, 2)], "name string, score double, _offset int"
+    )
+    out = public_records(df)
+    assert out.columns == ["name", "score"]
+    assert {r.name: r.score for r in out.collect()} == {"a": None, "b": 2.0}
+    assert [r.name for r in public_records(df, limit=1).collect()] == ["a"]

@@ -2,9 +2,10 @@
 
 ``with_position`` numbers the rows of a DataFrame 1, 2, ... in a total order.
 Rows are range-partitioned on the order columns and sorted within each
-partition; the tagged result is checkpointed so partition ids and row ids are
-fixed; per-partition row counts (one row per partition, a size known in
-advance) give each partition its starting offset.
+partition; the tagged result is written once to the shared folder so partition
+ids and row ids are fixed (re-running a lost task cannot renumber rows); the
+per-partition row counts (one row per partition, a size known in advance) give
+each partition its starting offset.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimguard.session import shared_dir
+from claimguard.session import run_dir
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
@@ -23,14 +24,16 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     ``order`` must be a total order (end it with a unique key) so positions are
     deterministic.
     """
-    shared_dir(df.sparkSession)
-    tagged = (
+    spark = df.sparkSession
+    path = run_dir(spark, "positions")
+    (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
+    tagged = spark.read.parquet(path)
     counts = tagged.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")
     )

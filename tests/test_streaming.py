@@ -155,3 +155,12 @@ def test_wire_stream_equals_batch_ingest(spark, small_dir):
     want = wire.raw_topic_ingest(spark, small_dir)
     assert got.count() == want.count()
     assert rows_of(got) == rows_of(want)
+
+
+def test_stream_equals_batch_on_odd_rows(spark, odd_dir):
+    src = tempfile.mkdtemp(prefix="odd-split-")
+    split_copy(odd_dir, src, 4)
+    out = tempfile.mkdtemp(prefix="odd-stream-")
+    engine = streams.run_risk_stream(spark, src, out=out, max_files=1)
+    for name, df in batch_outputs(spark, odd_dir).items():
+        assert_same(df, engine.current(spark, name))

@@ -51,13 +51,14 @@ def run_risk_stream(
     trigger: dict | None = None,
     max_files: int | None = None,
     on_commit=None,
+    compact_every: int | None = 20,
 ) -> RiskStream:
     """Run the rules stream over ``landings`` until the trigger ends; return the engine."""
     ensure_utc(spark)
     out = out or run_dir(spark, "risk-stream")
     engine, query = start_risk_stream(
         spark, _streams(spark, folder, landings, max_files), out,
-        os.path.join(out, "_checkpoint"), trigger, on_commit,
+        os.path.join(out, "_checkpoint"), trigger, on_commit, compact_every,
     )
     query.awaitTermination()
     return engine

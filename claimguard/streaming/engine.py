@@ -19,6 +19,13 @@ Replaying batch N rewrites the same folders from the same inputs, so a restart
 from the checkpoint neither loses nor duplicates changes. A micro-batch hides
 intermediate states another engine might emit record by record; what matches
 the batch job is the snapshot after each batch.
+
+History is compacted every ``compact_every`` batches into what the four
+outputs need: distinct submission records, the winning status record per
+claim, one document record per claim and the winning profile per provider
+(payments change no output). Later batches read the newest compacted base
+plus only the batches after it, so the rows read per batch track the number of
+keys rather than the number of records ever received.
 """
 
 from __future__ import annotations
@@ -37,6 +44,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from claimguard.functions.times import parse_iso_time
 from claimguard.operators.changelog import diff, snapshot
 from claimguard.plans.views import RiskViews
 from claimguard.sources import landings as L
@@ -99,12 +107,48 @@ def output_schema(name: str) -> StructType:
     )
 
 
+def compact_landing(landing: str, rows: DataFrame) -> DataFrame:
+    """The rows of one landing the four outputs still need, in landing form.
+
+    Status and profile picks keep the winning record (newest event time, then
+    offset, then partition); any later record is compared with it as it would
+    have been with the whole history. Document existence needs one record.
+    """
+    cols = ["log_key", "payload", "log_partition", "log_offset", "log_time"]
+    if landing == "claim_submitted":
+        recs = L.submission_records(rows).select("log_partition", "log_offset")
+        return rows.join(recs.distinct(), ["log_partition", "log_offset"], "left_semi").dropDuplicates(
+            L.RECORD_ID
+        ).select(*cols)
+    if landing in ("claim_status_updated", "provider_profile_updated", "claim_document_uploaded"):
+        parse = {
+            "claim_status_updated": ("claim_id", "event_time"),
+            "provider_profile_updated": ("provider_id", "event_time"),
+            "claim_document_uploaded": ("claim_id", "uploaded_at"),
+        }[landing]
+        key, time_field = parse
+        ts = parse_iso_time(F.col(f"payload.{time_field}"))
+        valid = rows.where(
+            F.col("payload").isNotNull() & F.col(f"payload.{key}").isNotNull() & ts.isNotNull()
+        ).withColumn("_ts", ts)
+        row = F.struct(*[F.col(c) for c in cols])
+        if landing == "claim_document_uploaded":
+            pick = F.min(F.struct("log_offset", "log_partition", row.alias("r")))
+        else:
+            pick = F.max(F.struct("_ts", "log_offset", "log_partition", row.alias("r")))
+        return valid.groupBy(F.col(f"payload.{key}").alias("_k")).agg(pick.alias("_m")).select(
+            "_m.r.*"
+        )
+    return rows.where(F.lit(False)).select(*cols)
+
+
 class RiskStream:
     """Keeps the four outputs as keyed changelogs under ``out`` while landings stream in."""
 
-    def __init__(self, out: str, on_commit=None):
+    def __init__(self, out: str, on_commit=None, compact_every: int | None = 20):
         self.out = out
         self.on_commit = on_commit
+        self.compact_every = compact_every
 
     # locations
     def hist_root(self, landing: str) -> str:
@@ -113,10 +157,53 @@ class RiskStream:
     def changes_root(self, output: str) -> str:
         return os.path.join(self.out, "changes", output)
 
+    def base_root(self, landing: str) -> str:
+        return os.path.join(self.out, "base", landing)
+
     # reads
-    def history(self, spark: SparkSession, landing: str, upto: int) -> DataFrame:
-        df = sinks.read_batches(spark, self.hist_root(landing), _payload_schema(landing))
-        return df.where(F.col(sinks.BATCH_COLUMN) <= upto).drop(sinks.BATCH_COLUMN)
+    def latest_base(self, spark: SparkSession, upto: int) -> int | None:
+        """Newest completed compaction at or before batch ``upto`` (one scalar to the driver)."""
+        marks = os.path.join(self.out, "base", "_commits")
+        try:
+            got = (
+                spark.read.schema(f"done int, {sinks.BATCH_COLUMN} int").json(marks)
+                .where(F.col(sinks.BATCH_COLUMN) <= upto)
+                .agg(F.max(sinks.BATCH_COLUMN))
+                .first()[0]
+            )
+        except Exception as e:
+            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+                return None
+            raise
+        return got
+
+    def history(
+        self, spark: SparkSession, landing: str, upto: int, base_upto: int | None = None
+    ) -> DataFrame:
+        """Rows received up to batch ``upto``: the newest compacted base at or before
+        ``base_upto`` (default ``upto``) plus the batches after it."""
+        schema = _payload_schema(landing)
+        df = sinks.read_batches(spark, self.hist_root(landing), schema)
+        limit = upto if base_upto is None else base_upto
+        base = self.latest_base(spark, limit) if self.compact_every and limit >= 0 else None
+        if base is None:
+            return df.where(F.col(sinks.BATCH_COLUMN) <= upto).drop(sinks.BATCH_COLUMN)
+        recent = df.where(
+            (F.col(sinks.BATCH_COLUMN) > base) & (F.col(sinks.BATCH_COLUMN) <= upto)
+        ).drop(sinks.BATCH_COLUMN)
+        compacted = spark.read.schema(schema).parquet(sinks.batch_path(self.base_root(landing), base))
+        return compacted.unionByName(recent)
+
+    def compact(self, spark: SparkSession, n: int) -> None:
+        """Rewrite the history up to batch ``n`` as a compacted base, then mark it done.
+
+        Built from an earlier base (never base ``n`` itself), so compacting a
+        replayed batch does not read the folder it rewrites.
+        """
+        for c in RECORD_CONTRACTS:
+            rows = compact_landing(c.landing, self.history(spark, c.landing, n, base_upto=n - 1))
+            sinks.write_batch(rows, self.base_root(c.landing), n)
+        sinks.commit(spark, os.path.join(self.out, "base"), n)
 
     def changes(self, spark: SparkSession, output: str) -> DataFrame:
         return sinks.read_batches(spark, self.changes_root(output), output_schema(output))
@@ -134,6 +221,8 @@ class RiskStream:
             self._process(spark, batch, batch_id)
         finally:
             batch.unpersist()
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(spark, batch_id)
         if self.on_commit is not None:
             self.on_commit(spark, batch_id)
 
@@ -257,9 +346,10 @@ def start_risk_stream(
     checkpoint: str,
     trigger: dict | None = None,
     on_commit=None,
+    compact_every: int | None = 20,
 ):
     """Start the rules stream; ``streams`` maps landing names to streaming DataFrames."""
-    engine = RiskStream(out, on_commit)
+    engine = RiskStream(out, on_commit, compact_every)
     writer = (
         tagged_union(streams)
         .writeStream.foreachBatch(engine.process)

@@ -55,27 +55,37 @@ def split_dir(small_dir):
 
 def test_stream_snapshots_equal_batch_over_splits(spark, split_dir):
     out = tempfile.mkdtemp(prefix="stream-")
-    engine = streams.run_risk_stream(spark, split_dir, out=out, max_files=1)
+    engine = streams.run_risk_stream(spark, split_dir, out=out, max_files=1, compact_every=None)
     commits = spark.read.json(os.path.join(out, "_commits")).select("batch_id").distinct().count()
     assert commits >= 3
     for name, df in batch_outputs(spark, split_dir).items():
         assert_same(df, engine.current(spark, name))
 
 
+def test_compacted_history_gives_the_same_snapshots(spark, small_dir):
+    src = tempfile.mkdtemp(prefix="compact-src-")
+    split_copy(small_dir, src, 5)
+    out = tempfile.mkdtemp(prefix="compact-")
+    engine = streams.run_risk_stream(spark, src, out=out, max_files=1, compact_every=2)
+    assert engine.latest_base(spark, 10) == 4
+    for name, df in batch_outputs(spark, src).items():
+        assert_same(df, engine.current(spark, name))
+
+
 def test_restart_resumes_without_loss_or_duplicates(spark, small_dir):
     src = tempfile.mkdtemp(prefix="restart-src-")
     split_copy(small_dir, src, 3, keep={0, 1})
     out = tempfile.mkdtemp(prefix="restart-")
-    streams.run_risk_stream(spark, src, out=out, max_files=1)
+    streams.run_risk_stream(spark, src, out=out, max_files=1, compact_every=1)
     split_copy(small_dir, src, 3, keep={2})
-    engine = streams.run_risk_stream(spark, src, out=out, max_files=1)
+    engine = streams.run_risk_stream(spark, src, out=out, max_files=1, compact_every=1)
     for name, df in batch_outputs(spark, src).items():
         assert_same(df, engine.current(spark, name))
 
 
 def test_replaying_a_batch_changes_nothing(spark, split_dir):
     out = tempfile.mkdtemp(prefix="replay-")
-    engine = streams.run_risk_stream(spark, split_dir, out=out, max_files=1)
+    engine = streams.run_risk_stream(spark, split_dir, out=out, max_files=1, compact_every=1)
     before = {n: rows_of(engine.current(spark, n)) for n in ("alerts", "scores")}
     last = spark.read.json(os.path.join(out, "_commits")).agg(F.max("batch_id")).first()[0]
     # Rebuild the last micro-batch's input from the rows recorded for it (copied
@@ -161,6 +171,6 @@ def test_stream_equals_batch_on_odd_rows(spark, odd_dir):
     src = tempfile.mkdtemp(prefix="odd-split-")
     split_copy(odd_dir, src, 4)
     out = tempfile.mkdtemp(prefix="odd-stream-")
-    engine = streams.run_risk_stream(spark, src, out=out, max_files=1)
+    engine = streams.run_risk_stream(spark, src, out=out, max_files=1, compact_every=2)
     for name, df in batch_outputs(spark, odd_dir).items():
         assert_same(df, engine.current(spark, name))

@@ -86,3 +86,13 @@ def delivery_counts(published: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     return per_batch.withColumn("delivered_total", F.sum("records").over(w).cast("bigint"))
+
+
+def write_to_kafka(published: DataFrame, bootstrap_servers: str) -> None:
+    """Send framed keyed records to their topics (needs Spark's Kafka connector)."""
+    (
+        published.select(F.col("key").cast("binary").alias("key"), "value", "topic")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .save()
+    )

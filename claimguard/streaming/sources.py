@@ -30,3 +30,28 @@ def landing_stream(
 
 def wire_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     return _stream(spark, WIRE_SCHEMA, path, max_files)
+
+
+def kafka_wire_stream(
+    spark: SparkSession, bootstrap_servers: str, topics: str, starting_offsets: str = "earliest"
+) -> DataFrame:
+    """Kafka topics as a stream in the wire-log envelope.
+
+    Needs Spark's Kafka connector (``spark-sql-kafka``) on the classpath. To
+    read only recent records, pass per-partition ``starting_offsets`` JSON.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topics)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.selectExpr(
+        "key AS record_key",
+        "value AS record_value",
+        "topic",
+        "partition AS log_partition",
+        "offset AS log_offset",
+        "timestamp AS log_time",
+    )

@@ -324,20 +324,25 @@ class RiskStream:
                 "scores": score_view.scores,
             }
             touched = {"claims": claims, "providers": providers}
-            for name, key, touch_col, kind in STREAM_OUTPUTS:
-                if n == 0:
-                    prev = fresh[name].where(F.lit(False))
-                else:
-                    earlier = self.changes(spark, name).where(F.col(sinks.BATCH_COLUMN) < n)
-                    prev = snapshot(earlier, [sinks.BATCH_COLUMN]).join(
-                        touched[kind], touch_col, "left_semi"
-                    ).select(*fresh[name].columns)
-                sinks.write_batch(diff(prev, fresh[name], key), self.changes_root(name), n)
+            with claim_view.shared_state(), score_view.shared_state():
+                self._write_changes(spark, n, fresh, touched)
             sinks.commit(spark, self.out, n)
         finally:
             for df in (claims, providers, score_claims):
                 df.unpersist()
 
+    def _write_changes(self, spark: SparkSession, n: int, fresh: dict, touched: dict) -> None:
+        """Diff each output's fresh rows for the touched keys with their previous snapshot."""
+        for name, key, touch_col, kind in STREAM_OUTPUTS:
+            if n == 0:
+                prev = fresh[name].where(F.lit(False))
+            else:
+                earlier = self.changes(spark, name).where(F.col(sinks.BATCH_COLUMN) < n)
+                prev = snapshot(earlier, [sinks.BATCH_COLUMN]).join(
+                    touched[kind], touch_col, "left_semi"
+                ).select(*fresh[name].columns)
+            sinks.write_batch(diff(prev, fresh[name], key), self.changes_root(name), n)
+
 
 def start_risk_stream(
     spark: SparkSession,

@@ -119,15 +119,20 @@ def log_tail(wire: DataFrame, n: int = 50) -> DataFrame:
     return kept.drop("_high").dropDuplicates(WIRE_ID).select(*WIRE_SCHEMA.fieldNames())
 
 
-def latest_by_key(wire: DataFrame) -> DataFrame:
+def latest_by_key(wire: DataFrame, honour_deletes: bool = True) -> DataFrame:
     """Compacted log: per (topic, key) the newest record, deletes honoured.
 
     Candidates are decodable records and deletes (NULL value); all NULL keys of
     a topic form one group. The pick is a partial-aggregated max, so a hot key
-    (or the NULL-key group) does not land on one task.
+    (or the NULL-key group) does not land on one task. With
+    ``honour_deletes=False`` deletes are discarded before the pick, which is
+    what a reader that ignores tombstones sees (a withdrawn row reappears).
     """
     d = with_decoding(wire)
-    cand = d.where(F.col("drop_reason").isNull() | F.col("record_value").isNull())
+    if honour_deletes:
+        cand = d.where(F.col("drop_reason").isNull() | F.col("record_value").isNull())
+    else:
+        cand = d.where(F.col("drop_reason").isNull())
     latest = cand.groupBy("topic", "key").agg(
         F.max(
             F.struct(

@@ -50,3 +50,25 @@ def test_public_records_hides_metadata_and_nan(spark):
     assert out.columns == ["name", "score"]
     assert {r.name: r.score for r in out.collect()} == {"a": None, "b": 2.0}
     assert [r.name for r in public_records(df, limit=1).collect()] == ["a"]
+
+
+def test_latest_by_key_honours_or_ignores_deletes(spark):
+    import datetime as dt
+
+    from claimguard.sources.wire import WIRE_SCHEMA, latest_by_key
+
+    t = dt.datetime(2024, 6, 30, tzinfo=dt.timezone.utc)
+    frame = bytes([0, 0, 0, 0, 106])
+    # Made-up log: an alert upserted, then deleted; another upserted twice.
+    rows = [
+        (b"A1", frame + b'{"alert_id": "A1", "v": 1}', "claim-alert", 0, 1, t),
+        (b"A1", None, "claim-alert", 0, 2, t),
+        (b"A2", frame + b'{"alert_id": "A2", "v": 1}', "claim-alert", 0, 3, t),
+        (b"A2", frame + b'{"alert_id": "A2", "v": 2}', "claim-alert", 0, 4, t),
+        (b"A2", frame + b'{"alert_id": "A2", "v": 2}', "claim-alert", 0, 4, t),
+    ]
+    wire = spark.createDataFrame(rows, WIRE_SCHEMA)
+    honoured = {r.key: r.log_offset for r in latest_by_key(wire).collect()}
+    assert honoured == {"A2": 4}
+    ignored = {r.key: r.log_offset for r in latest_by_key(wire, honour_deletes=False).collect()}
+    assert ignored == {"A1": 1, "A2": 4}

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_LOCAL_DIRS: dict[str, str] = {}
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -31,15 +32,17 @@ def shared_dir(spark: SparkSession) -> str:
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if base:
         return base
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder reachable by all executors"
         )
-    base = tempfile.mkdtemp(prefix="claimguard-")
-    spark.conf.set(CHECKPOINT_CONF, base)
-    spark.sparkContext.setCheckpointDir(base)
-    return base
+    # The setting cannot change at runtime, so the local folder is kept per application.
+    app = sc.applicationId
+    if app not in _LOCAL_DIRS:
+        _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="claimguard-")
+        sc.setCheckpointDir(_LOCAL_DIRS[app])
+    return _LOCAL_DIRS[app]
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

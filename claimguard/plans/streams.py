@@ -13,17 +13,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from claimguard.operators import reports as R
 from claimguard.operators.rules import ALERT_COLUMNS, BREACH_COLUMNS, SCORE_COLUMNS
 from claimguard.operators.enrich import ENRICHED_COLUMNS
 from claimguard.functions.times import parse_iso_time
 from claimguard.session import ensure_utc, run_dir
-from claimguard.sources import landings as L
 from claimguard.sources.contracts import BY_LANDING, DOCUMENT, PROFILE, STATUS
 from claimguard.streaming import sinks
 from claimguard.streaming import state as S
-from claimguard.streaming.engine import RiskStream, start_risk_stream
+from claimguard.streaming.engine import RiskStream, start_risk_stream, tagged_union
 from claimguard.streaming.sources import landing_pattern, landing_stream, wire_stream
 from claimguard.streaming.wire import VERDICT_COLUMNS, start_wire_ingest
 
@@ -164,8 +164,6 @@ def stream_reports(
     holder["engine"] = engine
     lands = ("claim_submitted", "claim_status_updated", "provider_profile_updated",
              "claim_document_uploaded")
-    from claimguard.streaming.engine import tagged_union
-
     query = (
         tagged_union(_streams(spark, folder, lands, max_files))
         .writeStream.foreachBatch(engine.process)
@@ -239,9 +237,7 @@ def stream_wire_ingest(
     return sinks.committed(spark, out, checked).select(*VERDICT_COLUMNS)
 
 
-def _schema(ddl: str):
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
+def _schema(ddl: str) -> StructType:
     types = {"string": StringType(), "bigint": LongType()}
     return StructType(
         [StructField(n, types[t], True) for n, t in (p.split() for p in ddl.split(","))]

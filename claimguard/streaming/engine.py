@@ -48,7 +48,8 @@ from claimguard.functions.times import parse_iso_time
 from claimguard.operators.changelog import diff, snapshot
 from claimguard.plans.views import RiskViews
 from claimguard.sources import landings as L
-from claimguard.sources.contracts import RECORD_CONTRACTS
+from claimguard.operators import enrich, rules
+from claimguard.sources.contracts import BY_LANDING, RECORD_CONTRACTS
 from claimguard.streaming import sinks
 
 # Output name, key column, the column its keys are touched by, and the touch kind.
@@ -76,16 +77,11 @@ def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
 
 
 def _payload_schema(name: str) -> StructType:
-    from claimguard.sources.landings import landing_schema
-    from claimguard.sources.contracts import BY_LANDING
-
-    return landing_schema(BY_LANDING[name])
+    return L.landing_schema(BY_LANDING[name])
 
 
 def output_schema(name: str) -> StructType:
     """Changelog row schema of one output: key, op and the value struct."""
-    from claimguard.operators import enrich, rules
-
     cols = {
         "enriched": enrich.ENRICHED_COLUMNS,
         "alerts": rules.ALERT_COLUMNS,

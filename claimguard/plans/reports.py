@@ -43,7 +43,12 @@ def provider_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 def claim_details(spark: SparkSession, folder: str) -> DataFrame:
     """Every claim with alert and breach counts, most signalled first."""
     v = RiskViews.read(spark, folder)
-    return reports.claim_details(reports.claim_signal_counts(v.enriched_state, v.alerts, v.breaches))
+    # The numbered table is written inside claim_details; enriched claims feed it
+    # three times (claims, alerts, breaches), so they are held for that write.
+    with v.shared_state():
+        return reports.claim_details(
+            reports.claim_signal_counts(v.enriched_state, v.alerts, v.breaches)
+        )
 
 
 def signal_label(spark: SparkSession, folder: str) -> DataFrame:

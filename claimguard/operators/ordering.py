@@ -62,3 +62,18 @@ def top_n_with_position(
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         name, *df.columns
     )
+
+
+def range_slices(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Split rows into ordered slices: range-partitioned on ``order`` and tagged ``_pid``.
+
+    Rows equal in ``order`` share a slice, and a key holding many rows spans
+    several consecutive slices instead of one task. The tagging is written once
+    to the shared folder so slice ids stay fixed if a task is re-run. Per-key
+    sequence logic then runs per (slice, key) and takes a carry from the key's
+    earlier slices (one summary row per slice and key).
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "slices")
+    df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    return spark.read.parquet(path)

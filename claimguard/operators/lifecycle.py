@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimguard.operators.ordering import range_slices
 from claimguard.operators.rules import ALERT_ID_PREFIX
 from claimguard.sources.contracts import OPEN_STATUSES
 from claimguard.sources.landings import distinct_records
@@ -18,8 +19,9 @@ def alert_lifecycle(
     Order: log time, then table (submission, status, document), then offset and
     partition. After each record the alert exists when the claim has a
     submission, its latest status so far (newest event time) is open and no
-    document has arrived. The replay is a running window per claim, so it is
-    partitioned by claim and never gathers more than one claim's records.
+    document has arrived. The replay runs within ordered slices of each claim's
+    history (a claim with a huge history spans several tasks) and takes the
+    running counts and latest status of the claim's earlier slices as a carry.
     """
     cols = ["claim_id", "log_time", "_table", "log_offset", "log_partition", "_status"]
     subs = distinct_records(submission_records, ["claim_id", "log_time"]).select(
@@ -36,28 +38,61 @@ def alert_lifecycle(
         "claim_id", "log_time", F.lit(2).alias("_table"), "log_offset", "log_partition",
         F.lit(None).cast("struct<event_ts:timestamp,log_offset:bigint,log_partition:int,new_status:string>").alias("_status"),
     )
-    events = subs.select(*cols).unionByName(stats.select(*cols)).unionByName(docs.select(*cols))
+    events = (
+        subs.select(*cols).unionByName(stats.select(*cols)).unionByName(docs.select(*cols))
+        .withColumn("_is_sub", (F.col("_table") == 0).cast("long"))
+        .withColumn("_is_doc", (F.col("_table") == 2).cast("long"))
+    )
     order = ["log_time", "_table", "log_offset", "log_partition"]
-    upto = Window.partitionBy("claim_id").orderBy(*order).rowsBetween(
+    sliced = range_slices(events, [F.col("claim_id")] + [F.col(c) for c in order])
+
+    # Running state within each slice of a claim's history.
+    upto = Window.partitionBy("_pid", "claim_id").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    state = events.select(
-        "claim_id",
-        "log_time",
-        *[F.col(c).alias(f"_o_{c}") for c in order],
-        (F.sum((F.col("_table") == 0).cast("int")).over(upto) > 0).alias("has_sub"),
-        (F.sum((F.col("_table") == 2).cast("int")).over(upto) > 0).alias("has_doc"),
-        F.coalesce(F.max("_status").over(upto)["new_status"], F.lit("submitted")).alias("status"),
+    sliced = (
+        sliced.withColumn("_l_sub", F.sum("_is_sub").over(upto))
+        .withColumn("_l_doc", F.sum("_is_doc").over(upto))
+        .withColumn("_l_status", F.max("_status").over(upto))
+    )
+    # Carry from the claim's earlier slices: one summary row per slice and claim.
+    tot = sliced.groupBy("_pid", "claim_id").agg(
+        F.sum("_is_sub").alias("_t_sub"), F.sum("_is_doc").alias("_t_doc"),
+        F.max("_status").alias("_t_status"),
+    )
+    before = Window.partitionBy("claim_id").orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carry = tot.select(
+        "_pid", "claim_id",
+        F.sum("_t_sub").over(before).alias("_c_sub"),
+        F.sum("_t_doc").over(before).alias("_c_doc"),
+        F.max("_t_status").over(before).alias("_c_status"),
+    )
+
+    def alert_exists(subs_seen, docs_seen, status_struct):
+        status = F.coalesce(status_struct["new_status"], F.lit("submitted"))
+        return (subs_seen > 0) & status.isin(*OPEN_STATUSES) & ~(docs_seen > 0)
+
+    j = sliced.join(carry, ["_pid", "claim_id"], "left")
+    zero = F.lit(0).cast("long")
+    c_sub, c_doc = F.coalesce("_c_sub", zero), F.coalesce("_c_doc", zero)
+    exists = alert_exists(
+        c_sub + F.col("_l_sub"), c_doc + F.col("_l_doc"),
+        F.greatest(F.col("_c_status"), F.col("_l_status")),
     )
-    exists = F.col("has_sub") & F.col("status").isin(*OPEN_STATUSES) & ~F.col("has_doc")
-    by_claim = Window.partitionBy("claim_id").orderBy(*[f"_o_{c}" for c in order])
-    flagged = state.withColumn("exists", exists).withColumn(
-        "raised", F.col("exists") & ~F.coalesce(F.lag("exists").over(by_claim), F.lit(False))
+    before_slice = F.when(
+        F.col("_c_sub").isNotNull(), alert_exists(c_sub, c_doc, F.col("_c_status"))
+    ).otherwise(F.lit(False))
+    by_row = Window.partitionBy("_pid", "claim_id").orderBy(*order)
+    flagged = j.withColumn("exists", exists).withColumn(
+        "raised",
+        F.col("exists") & ~F.coalesce(F.lag("exists").over(by_row), before_slice),
     )
     per_claim = flagged.groupBy("claim_id").agg(
         F.count_if("raised").alias("raised_count"),
         F.min(F.when(F.col("raised"), F.col("log_time"))).alias("first_raised_at"),
-        F.max(F.struct(*[F.col(f"_o_{c}") for c in order], F.col("exists"))).alias("_last"),
+        F.max(F.struct(*[F.col(c) for c in order], F.col("exists"))).alias("_last"),
     )
     return per_claim.where(F.col("raised_count") > 0).select(
         F.concat(F.lit(ALERT_ID_PREFIX), F.col("claim_id")).alias("alert_id"),

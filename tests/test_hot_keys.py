@@ -97,3 +97,49 @@ def test_hot_claim_sequences_are_exact(sliced_session):
             prev = r["payload"]["new_status"]
     got_bad = {r.log_offset for r in Q.invalid_status_transitions(recs).collect()}
     assert got_bad == want_bad and len(want_bad) > 10
+
+
+def test_hot_claim_lifecycle_is_exact(sliced_session):
+    from claimguard.operators.lifecycle import alert_lifecycle
+    from claimguard.sources.contracts import DOCUMENT, SUBMITTED
+
+    from .scenario import doc, status, sub
+
+    spark = sliced_session
+    # Made-up history: claim HOT opens and closes 150 times, then gets a document.
+    subs = [sub("HOT", "P1", "high", -1000)]
+    stats = []
+    for i in range(300):
+        new = "pending_review" if i % 2 == 0 else "denied"
+        old = "denied" if i % 2 == 0 else "pending_review"
+        stats.append(status("HOT", old, new, -999 + i))
+    docs = [doc("D1", "HOT", -500)]
+    folder = tempfile.mkdtemp(prefix="hot-life-")
+    for name, recs in (("claim_submitted", subs), ("claim_status_updated", stats),
+                       ("claim_document_uploaded", docs)):
+        pq.write_table(landing_table(name, recs), os.path.join(folder, f"{name}.parquet"))
+    got = alert_lifecycle(
+        L.submission_records(L.read_landing(spark, f"{folder}/claim_submitted.parquet", SUBMITTED)),
+        L.status_records(L.read_landing(spark, f"{folder}/claim_status_updated.parquet", STATUS)),
+        L.document_records(L.read_landing(spark, f"{folder}/claim_document_uploaded.parquet", DOCUMENT)),
+    ).collect()
+    # Brute force: replay in arrival order.
+    events = [(r[1], 0, i, None) for i, r in enumerate(subs)]
+    events += [(r[1], 1, i, (r[0]["event_time"], i, r[0]["new_status"])) for i, r in enumerate(stats)]
+    events += [(r[1], 2, i, None) for i, r in enumerate(docs)]
+    events.sort(key=lambda e: (e[0], e[1], e[2]))
+    has_sub = has_doc = False
+    latest = None
+    prev = False
+    raised = 0
+    for t, table, _, st in events:
+        has_sub |= table == 0
+        has_doc |= table == 2
+        if st is not None and (latest is None or st > latest):
+            latest = st
+        now = has_sub and (latest[2] if latest else "submitted") in ("submitted", "pending_review") and not has_doc
+        raised += int(now and not prev)
+        prev = now
+    assert len(got) == 1
+    assert (got[0].raised_count, got[0].is_open) == (raised, prev)
+    assert raised > 50

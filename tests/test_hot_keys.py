@@ -143,3 +143,26 @@ def test_hot_claim_lifecycle_is_exact(sliced_session):
     assert len(got) == 1
     assert (got[0].raised_count, got[0].is_open) == (raised, prev)
     assert raised > 50
+
+
+def test_hot_provider_versions_are_exact(sliced_session):
+    from claimguard.sources.contracts import PROFILE
+
+    from .scenario import profile
+
+    spark = sliced_session
+    # Made-up profile history: provider HOT has 200 versions, one other provider has 2.
+    recs = [profile("HOT", ["low", "medium", "high"][i % 3], -1000 + 3 * i) for i in range(200)]
+    recs += [profile("P2", "low", -900), profile("P2", "high", -100)]
+    recs.sort(key=lambda r: r[1])
+    folder = tempfile.mkdtemp(prefix="hot-prof-")
+    pq.write_table(landing_table("provider_profile_updated", recs),
+                   os.path.join(folder, "provider_profile_updated.parquet"))
+    got = Q.provider_profile_versions(
+        L.profile_records(L.read_landing(spark, f"{folder}/provider_profile_updated.parquet", PROFILE))
+    ).collect()
+    hot = sorted((r for r in got if r.provider_id == "HOT"), key=lambda r: r.version)
+    assert [r.version for r in hot] == list(range(1, 201))
+    assert all(a.valid_to == b.valid_from for a, b in zip(hot, hot[1:]))
+    assert [r.is_current for r in hot].count(True) == 1 and hot[-1].is_current
+    assert hot[-1].valid_to is None

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from claimguard.functions import json_checks as J
+from claimguard.operators.ordering import range_slices
 from claimguard.sources.contracts import ALL_CONTRACTS, Contract
 
 OUTBOX_SCHEMA = StructType(
@@ -78,14 +79,23 @@ def publish_keyed(checked: DataFrame, contracts: tuple[Contract, ...] = ALL_CONT
 def delivery_counts(published: DataFrame) -> DataFrame:
     """Records per (topic, batch) and the running total per topic up to each batch.
 
-    The running total is a window over the already-aggregated batch rows,
-    partitioned by topic.
+    The running total runs over the already-aggregated batch rows on ordered
+    slices, so a topic with very many batches spans several tasks; each slice
+    adds the total of the topic's earlier slices.
     """
     per_batch = published.groupBy("topic", "batch_no").agg(F.count(F.lit(1)).alias("records"))
-    w = Window.partitionBy("topic").orderBy("batch_no").rowsBetween(
+    sliced = range_slices(per_batch, [F.col("topic"), F.col("batch_no")])
+    upto = Window.partitionBy("_pid", "topic").orderBy("batch_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return per_batch.withColumn("delivered_total", F.sum("records").over(w).cast("bigint"))
+    sliced = sliced.withColumn("_local", F.sum("records").over(upto))
+    tot = sliced.groupBy("_pid", "topic").agg(F.sum("records").alias("_t"))
+    before = Window.partitionBy("topic").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tot.select("_pid", "topic", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_c"))
+    return sliced.join(carry, ["_pid", "topic"]).select(
+        "topic", "batch_no", "records",
+        (F.col("_local") + F.col("_c")).cast("bigint").alias("delivered_total"),
+    )
 
 
 def write_to_kafka(published: DataFrame, bootstrap_servers: str) -> None:

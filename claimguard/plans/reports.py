@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimguard.operators import reports
+from claimguard.operators import reports, rules
+from claimguard.operators.enrich import enriched_public
 from claimguard.plans.views import RiskViews
 from claimguard.session import run_dir
 
@@ -77,9 +78,6 @@ def refresh_reports(spark: SparkSession, snapshot: dict[str, str], out: str, fee
     The feed, leaderboard and claim table are written under ``out``; the KPI row
     is computed from the same snapshot files, so all four agree.
     """
-    from claimguard.operators import rules
-    from claimguard.operators.enrich import enriched_public
-
     enriched_state = spark.read.parquet(snapshot["enriched"])
     alerts_state = spark.read.parquet(snapshot["alerts"])
     breaches_state = spark.read.parquet(snapshot["breaches"])

@@ -145,3 +145,32 @@ def test_delivery_counts(spark, folder):
     got = {(r.topic, r.batch_no): (r.records, r.delivered_total)
            for r in wire.event_publish(spark, folder).collect()}
     assert got == want
+
+
+def test_typed_scan_of_submissions(spark, folder):
+    rows = pq.read_table(f"{folder}/wire_log.parquet").to_pylist()
+    want = {}
+    for r in rows:
+        v = r["record_value"]
+        if r["topic"] != "claim-submitted" or v is None or len(v) < 6 or v[0] != 0:
+            continue
+        try:
+            obj = load(v[5:].decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if not isinstance(obj, dict):
+            continue
+        c = BY_TOPIC["claim-submitted"]
+        typed = {}
+        for f in c.fields:
+            x = obj.get(f)
+            if f in c.numbers:
+                typed[f] = float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else None
+            else:
+                typed[f] = x if isinstance(x, str) else None
+        want[(r["log_partition"], r["log_offset"])] = typed
+    got = {
+        (g.log_partition, g.log_offset): g.payload.asDict()
+        for g in wire.typed_scan(spark, folder, topic="claim-submitted").collect()
+    }
+    assert got == want

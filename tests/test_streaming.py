@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimguard.plans import core, streams, wire
+from claimguard.plans import reports as reports_module
 from claimguard.plans.views import RiskViews
 from claimguard.streaming.engine import tagged_union
 from claimguard.sources import landings as L
@@ -174,3 +175,13 @@ def test_stream_equals_batch_on_odd_rows(spark, odd_dir):
     engine = streams.run_risk_stream(spark, src, out=out, max_files=1, compact_every=2)
     for name, df in batch_outputs(spark, odd_dir).items():
         assert_same(df, engine.current(spark, name))
+
+
+def test_stream_reports_publish_whole_refreshes(spark, split_dir):
+    out = tempfile.mkdtemp(prefix="reports-")
+    kpis = streams.stream_reports(spark, split_dir, out=out, max_files=1).first()
+    current = spark.read.json(os.path.join(out, "reports", "_current")).first()["refresh"]
+    for name in ("alert_feed", "provider_leaderboard", "claim_details", "kpis"):
+        assert os.path.isdir(os.path.join(out, "reports", f"refresh={current}", name))
+    batch = reports_module.dashboard_refresh(spark, split_dir).first()
+    assert kpis == batch

@@ -295,24 +295,22 @@ class RiskStream:
                     "left_semi",
                 )
 
-            claim_view = RiskViews(
-                L.Landings(
-                    by_claim(hist["claim_submitted"], claims),
-                    by_claim(hist["claim_status_updated"], claims),
-                    by_claim(hist["claim_document_uploaded"], claims),
-                    by_provider(hist["provider_profile_updated"]),
-                    by_claim(hist["claim_payment_processed"], claims),
+            if n == 0 and self.latest_base(spark, 0) is None:
+                # The first batch is the whole history: every key in it is touched.
+                whole = RiskViews(
+                    L.Landings(
+                        hist["claim_submitted"],
+                        hist["claim_status_updated"],
+                        hist["claim_document_uploaded"],
+                        hist["provider_profile_updated"],
+                        hist["claim_payment_processed"],
+                    )
                 )
-            )
-            score_view = RiskViews(
-                L.Landings(
-                    by_provider(hist["claim_submitted"]),
-                    by_claim(hist["claim_status_updated"], score_claims),
-                    by_claim(hist["claim_document_uploaded"], score_claims),
-                    by_provider(hist["provider_profile_updated"]),
-                    hist["claim_payment_processed"].where(F.lit(False)),
+                claim_view = score_view = whole
+            else:
+                claim_view, score_view = self._touched_views(
+                    hist, by_claim, by_provider, claims, score_claims
                 )
-            )
             fresh = {
                 "enriched": claim_view.enriched,
                 "alerts": claim_view.alerts,
@@ -327,6 +325,29 @@ class RiskStream:
             for df in (claims, providers, score_claims):
                 df.unpersist()
 
+    @staticmethod
+    def _touched_views(hist, by_claim, by_provider, claims, score_claims):
+        """Rule views over the history of touched claims and touched providers only."""
+        claim_view = RiskViews(
+            L.Landings(
+                by_claim(hist["claim_submitted"], claims),
+                by_claim(hist["claim_status_updated"], claims),
+                by_claim(hist["claim_document_uploaded"], claims),
+                by_provider(hist["provider_profile_updated"]),
+                by_claim(hist["claim_payment_processed"], claims),
+            )
+        )
+        score_view = RiskViews(
+            L.Landings(
+                by_provider(hist["claim_submitted"]),
+                by_claim(hist["claim_status_updated"], score_claims),
+                by_claim(hist["claim_document_uploaded"], score_claims),
+                by_provider(hist["provider_profile_updated"]),
+                hist["claim_payment_processed"].where(F.lit(False)),
+            )
+        )
+        return claim_view, score_view
+
     def _write_changes(self, spark: SparkSession, n: int, fresh: dict, touched: dict) -> None:
         """Diff each output's fresh rows for the touched keys with their previous snapshot."""
         for name, key, touch_col, kind in STREAM_OUTPUTS:

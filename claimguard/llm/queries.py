@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimguard.llm.bytebpe import round_trip_digests
 from claimguard.llm.language import identify_languages, learn_languages
 from claimguard.llm.neardup import near_duplicates
 
@@ -25,3 +28,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     prototypes = learn_languages(docs.where("not held_out"))
     return identify_languages(docs, prototypes, keep=["doc_id", "held_out"])
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token counts and round-trip digests of every document under the multilingual byte-level vocabulary."""
+    ranks = "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return round_trip_digests(_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks).drop("text")

@@ -4,18 +4,29 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimguard.llm.bytebpe import round_trip_digests
 from claimguard.llm.language import identify_languages, learn_languages
 from claimguard.llm.neardup import near_duplicates
+from claimguard.llm.ppm import score_texts
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _held_out(part: int, parts: int) -> Column:
+    """A fixed share of the documents, told by their id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts == part
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model and word-frequency scores of every document; a seventh is held out of learning."""
+    return score_texts(_table(spark, sf_dir, "documents").withColumn("held_out", _held_out(2, 7)))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups over three-word shingles at a similarity of 85 percent."""
     return near_duplicates(_table(spark, sf_dir, "documents"), shingle_words=3, threshold=0.85)
@@ -23,9 +34,7 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document; a fifth of the documents is held out of learning."""
-    docs = _table(spark, sf_dir, "documents").withColumn(
-        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    )
+    docs = _table(spark, sf_dir, "documents").withColumn("held_out", _held_out(0, 5))
     prototypes = learn_languages(docs.where("not held_out"))
     return identify_languages(docs, prototypes, keep=["doc_id", "held_out"])
 

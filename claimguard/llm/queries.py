@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimguard.llm.bytebpe import round_trip_digests
 from claimguard.llm.language import identify_languages, learn_languages
+from claimguard.llm.mixing import mix_sources
 from claimguard.llm.neardup import near_duplicates
 from claimguard.llm.ppm import score_texts
 
@@ -43,3 +44,10 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and round-trip digests of every document under the multilingual byte-level vocabulary."""
     ranks = "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return round_trip_digests(_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document the mix takes, with its source's target."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "source", "text")
+    mixed = mix_sources(docs)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

@@ -12,6 +12,7 @@ from claimguard.llm.language import identify_languages, learn_languages
 from claimguard.llm.mixing import mix_sources
 from claimguard.llm.neardup import near_duplicates
 from claimguard.llm.ppm import score_texts
+from claimguard.llm.quality import judge_quality, statistics
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -51,3 +52,12 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents").select("doc_id", "source", "text")
     mixed = mix_sources(docs)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics and quality verdict of every document."""
+    judged = judge_quality(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    # inline keeps the statistics from being computed once for every column that uses them.
+    rows = judged.select("doc_id", "kept", F.inline(F.array(statistics(F.col("text")))))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return rows.select(*[c for c in rows.columns if c != "kept"], failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))

@@ -144,13 +144,9 @@ def _codec(vocabulary: tuple[str, ...]) -> Codec:
     return Codec(read_ranks([*vocabulary]))
 
 
-def _vocabulary(docs: DataFrame, ranks_path: str) -> tuple[str, ...]:
-    """Lines of the rank file, read through Spark so that any store works; its size is the vocabulary's."""
-    return tuple(r.value for r in docs.sparkSession.read.text(ranks_path).collect())
-
-
 def _run(docs: DataFrame, ranks_path: str, added: dict, make) -> DataFrame:
-    lines = docs.sparkSession.sparkContext.broadcast(_vocabulary(docs, ranks_path))
+    with open(ranks_path) as file:  # on the driver; tasks get the lines, whose number is the vocabulary's size
+        lines = docs.sparkSession.sparkContext.broadcast(tuple(file))
     kept = docs.drop(*added).schema
     source = docs.drop(*added)
 

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from claimguard.llm.bytebpe import round_trip_digests
 from claimguard.llm.language import identify_languages, learn_languages
+from claimguard.llm.licenses import scan_licenses
 from claimguard.llm.mixing import mix_sources
 from claimguard.llm.neardup import near_duplicates
+from claimguard.llm.neighbours import nearest
+from claimguard.llm.personal import KINDS, find_personal_data
 from claimguard.llm.ppm import score_texts
 from claimguard.llm.quality import judge_quality, statistics
+from claimguard.llm.tokencount import count_tokens
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -43,7 +47,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and round-trip digests of every document under the multilingual byte-level vocabulary."""
-    ranks = "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return round_trip_digests(_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks).drop("text")
 
 
@@ -61,3 +65,36 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = judged.select("doc_id", "kept", F.inline(F.array(statistics(F.col("text")))))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return rows.select(*[c for c in rows.columns if c != "kept"], failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, a digest of the pattern matches, and all spans."""
+    spans = find_personal_data(_table(spark, sf_dir, "documents").select("doc_id", "text")).select("doc_id", "spans")
+    exact = F.filter("spans", lambda s: s["exact"])
+    count = lambda kind: F.size(F.filter(exact, lambda s: s["kind"] == kind))
+    names = F.array(*[F.lit(k) for k in KINDS])
+    listed = lambda some: F.array_join(
+        F.transform(some, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
+    )
+    return spans.select(
+        "doc_id",
+        *[count(kind).cast("long").alias(f"n_{name}") for kind, name in enumerate(KINDS)],
+        F.sha2(listed(exact), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth embedding."""
+    return nearest(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).drop("text")
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License notices in all documents."""
+    return scan_licenses(_table(spark, sf_dir, "documents"))

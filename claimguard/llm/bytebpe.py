@@ -19,6 +19,7 @@ from zlib import crc32
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType
 
 from claimguard.llm.textblocks import blocks
 
@@ -171,7 +172,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     A null or empty text has no tokens. No special tokens are added or recognised.
     Columns of ``docs`` that bear one of the new names are replaced.
     """
-    added = {"token_ids": ("array<int>", pa.list_(pa.int32())), "n_tokens": ("long", pa.int64())}
+    added = {"token_ids": (ArrayType(IntegerType()), pa.list_(pa.int32())), "n_tokens": ("long", pa.int64())}
 
     def make(codec: Codec, text: str) -> tuple:
         ids = codec.encode(text)

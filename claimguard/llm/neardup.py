@@ -189,8 +189,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
         .select("hub", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("met"))
         .select("hub", "doc_id", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"))
     )
+    # The stars grow with the documents, so they are never broadcast.
     found = (
-        dealt.join(texts, "doc_id")
+        dealt.hint("merge").join(texts, "doc_id")
         .groupBy("hub", "i", "j")
         .applyInArrow(_confirm(shingle_words, threshold), "a long, b long")
     )

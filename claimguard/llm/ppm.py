@@ -26,7 +26,7 @@ from claimguard.llm.components import written
 from claimguard.llm.textblocks import LOWER, blocks, word_hashes
 
 ORDER = 5
-CHUNK_BYTES = 48 << 20
+CHUNK_BYTES = 40 << 20
 #: Bytes that UTF-8 never uses mark the start and the end of a text.
 START, END = 0xFE, 0xFF
 #: The bytes that UTF-8 can use, and the end.
@@ -149,9 +149,9 @@ def _count(of):
 
 
 def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words of the texts and one end per text."""
+    """Hashed words of the texts and one end per text; all are odd, so that even keys can stand for byte sequences."""
     number, words = word_hashes(texts)
-    return np.append(number, np.arange(len(texts))), np.append(words, np.repeat(_END_WORD, len(texts)))
+    return np.append(number, np.arange(len(texts))), np.append(words, np.repeat(_END_WORD, len(texts))) | np.uint64(1)
 
 
 def _predict(low: list[Level]):
@@ -168,16 +168,13 @@ def _predict(low: list[Level]):
 
 def _score(texts_of: pa.Table, figures: pa.Table) -> pa.Table:
     """Score the texts of one chunk with the corpus figures it asked for."""
-    kind = figures.column("kind").to_numpy()
-    keys = figures.column("key").to_numpy().view(np.uint64)
-    values = figures.column("value").to_numpy()
-    tables = []
-    for k in (0, 1):
-        mine = np.flatnonzero(kind == k)
-        mine = mine[np.argsort(keys[mine], kind="stable")]
-        tables.append((keys[mine], values[mine]))
-    (words, word_counts), (packed, logs) = tables
-    new_words = int(figures.column("first").to_numpy().sum())  # every training word is new in one chunk
+    keys, values = figures.column("key").to_numpy().view(np.uint64), figures.column("value").to_numpy()
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+    odd = (keys & np.uint64(1)).astype(bool)
+    words, word_counts, packed, logs = keys[odd], values[odd], keys[~odd] >> np.uint64(1), values[~odd]
+    new_words = int(np.count_nonzero(word_counts < 0))
+    word_counts = np.abs(word_counts)
     out = []
     for batch in texts_of.to_batches():
         for start, texts in blocks(batch, "text"):
@@ -218,7 +215,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     training text every byte is equally likely.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("held_out", F.lit(True)).alias("held_out"))
-    dealt = written(texts.mapInArrow(_deal, "doc_id long, text string, held_out boolean, chunk long"), "chunks")
+    # Few large chunks ask for fewer figures than many small ones.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // CHUNK_BYTES))
+    dealt = written(texts.coalesce(tasks).mapInArrow(_deal, "doc_id long, text string, held_out boolean, chunk long"), "chunks")
     keyed = "chunk long, key long, n long"
 
     grams = written(dealt.mapInArrow(_count(sequences), keyed), "sequences")
@@ -228,17 +228,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     pair_keys, pair_counts = np.array([r.key for r in pairs], np.uint64), np.array([r.n for r in pairs], float)
     low = [_total(pair_keys & np.uint64(0xFF), pair_counts), _total(pair_keys, pair_counts)]
     logs = totals.groupBy(F.shiftright("key", 8).bitwiseAND(0xFFFF).alias("context")).applyInArrow(_predict(low), "key long, value double")
-    gram_figures = grams.join(logs, "key").select("chunk", F.lit(1).alias("kind"), "key", "value", F.lit(0).alias("first"))
+    # Odd keys are words, even keys byte sequences.
+    gram_figures = grams.join(logs, "key").select("chunk", F.shiftleft("key", 1).alias("key"), "value")
 
-    words = dealt.mapInArrow(_count(_words), keyed)
     by_key = Window.partitionBy("key")
-    word_figures = words.select(
-        "chunk",
-        F.lit(0).alias("kind"),
-        "key",
-        F.sum("n").over(by_key).cast("double").alias("value"),
-        F.row_number().over(by_key.orderBy("chunk")).alias("nth"),
-    ).select("chunk", "kind", "key", "value", F.when((F.col("nth") == 1) & (F.col("value") > 0), 1).otherwise(0).alias("first"))
+    count = F.sum("n").over(by_key).cast("double")
+    # The first chunk that asks for a word gets a negative count, so that distinct words can be counted later.
+    first = F.row_number().over(by_key.orderBy("chunk")) == 1
+    word_figures = dealt.mapInArrow(_count(_words), keyed).select("chunk", "key", F.when(first, -count).otherwise(count).alias("value"))
 
     figures = word_figures.union(gram_figures)
     columns = "doc_id long, held_out boolean, n_tokens long, n_known long, word_logs double, score double, new_words long"

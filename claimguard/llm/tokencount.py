@@ -71,7 +71,9 @@ class Counter(dict):
         return sum(map(self.__getitem__, self.words(BLANK + text.replace(" ", BLANK)))) if text else 0
 
 
-_counter = cache(Counter)
+@cache
+def _counter(pieces: tuple[tuple[str, float], ...]) -> Counter:
+    return Counter(pieces)
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:

@@ -30,8 +30,15 @@ def _lit(s: str) -> str:
 
 
 def parse_body(text: Column) -> Column:
-    """VARIANT of the JSON text; NULL when it is not valid JSON (or repeats a key)."""
-    return F.try_parse_json(text)
+    """VARIANT of the JSON text; NULL when it is not exactly one JSON value (or repeats a key).
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two list elements: anything behind the value then breaks the list or
+    moves the closing element.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

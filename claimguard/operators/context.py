@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from claimguard.operators.reports import signal_label
 
 INSTRUCTIONS = (
-    "You review healthcare claim risk signals. Use only the facts in the context "
-    "below; if a fact is missing, say that it is missing. Explain the likely cause "
-    "of the signal, cite the evidence from the context, recommend the next "
-    "operational step and rate the urgency as low, medium, high or critical."
+    "A rule has flagged the insurance claim in the JSON record below. Write a note for the "
+    "person who will work on it, in four short parts. Cause: what most probably set off the "
+    "rule. Evidence: the fields and values that show it. Next step: one thing to do now. "
+    "Urgency: low, medium, high or critical, with the reason. Where the record does not "
+    "settle a point, write that it is unknown."
 )
 
 
@@ -64,17 +65,16 @@ def alert_context(
 
 
 def explanation_requests(context: DataFrame, signals: DataFrame, question: str | None = None) -> DataFrame:
-    """One request text per signal: instructions, context JSON and the trimmed question."""
+    """One request text per signal: instructions, the record as JSON and the trimmed question."""
     ctx_json = F.to_json(
         F.struct("selected_event", "claim_context", "provider_context", "related_claim_alerts",
                  "related_claim_breaches"),
         {"ignoreNullFields": "false"},
     )
     q = (question or "").strip()
-    parts = [F.lit(INSTRUCTIONS), F.lit("Context:"), ctx_json]
+    parts = [F.lit(INSTRUCTIONS), ctx_json]
     if q:
-        parts += [F.lit("Analyst question:"), F.lit(q)]
-    parts.append(F.lit("Answer with: cause, evidence, next step, urgency."))
+        parts.append(F.lit(f"Also answer this: {q}"))
     labels = signal_label(signals)
     return context.join(labels, ["feed_type", "key"], "left").select(
         "feed_type", "key", "label", F.concat_ws("\n\n", *parts).alias("prompt")

@@ -52,7 +52,7 @@ def frame_body(value: Column) -> Column:
     Unreadable: NULL value, fewer than 6 bytes, a first byte other than zero,
     or bytes after the header that are not valid UTF-8.
     """
-    body = F.substring(value, HEADER_BYTES + 1, 1 << 30).cast("string")
+    body = F.substring(value, F.lit(HEADER_BYTES + 1), F.octet_length(value)).cast("string")
     framed = (
         value.isNotNull()
         & (F.octet_length(value) > HEADER_BYTES)

@@ -9,9 +9,13 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from claimguard.functions.json_checks import parse_body
+from claimguard.operators.quality import invalid_status_transitions
 from claimguard.plans import wire
 from claimguard.sources.contracts import BY_TOPIC, RECORD_CONTRACTS
+from claimguard.sources.landings import status_records
 
 TIME = re.compile(
     r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-](\d{2}):(\d{2}))$"
@@ -174,3 +178,25 @@ def test_typed_scan_of_submissions(spark, folder):
         for g in wire.typed_scan(spark, folder, topic="claim-submitted").collect()
     }
     assert got == want
+
+
+def test_only_one_json_value_is_accepted(spark):
+    # Made-up bodies: one object, then the same object with something behind it.
+    good = ['{"a": 1}', ' {"a": "x]"} ', "[1]", '"t"']
+    bad = ['{"a": 1} zz', '{"a": 1}{"a": 1}', '{"a": 1}}', '{"a": 1}]', '{"a": 1},{"b": 2}', '{"a": 1},"end"', '{"a": 1}],["end"', "", "{"]
+    df = spark.createDataFrame([(t,) for t in good + bad], "body string")
+    parsed = df.select("body", parse_body(F.col("body")).isNotNull().alias("ok")).collect()
+    assert {r.body for r in parsed if r.ok} == set(good)
+
+
+def test_previous_status_may_be_null(spark):
+    # Made-up history: the second record leaves the status empty.
+    steps = [("submitted", "pending_review"), ("pending_review", None), ("pending_review", "approved"), (None, "denied")]
+    rows = [
+        (b"C1", ("C1", old, new, "", f"2024-01-0{i + 1}T00:00:00Z"), 0, i, dt.datetime(2024, 1, i + 1))
+        for i, (old, new) in enumerate(steps)
+    ]
+    payload = "struct<claim_id:string,old_status:string,new_status:string,reason:string,event_time:string>"
+    schema = f"log_key binary, payload {payload}, log_partition int, log_offset long, log_time timestamp"
+    got = invalid_status_transitions(status_records(spark.createDataFrame(rows, schema))).orderBy("log_offset").collect()
+    assert [(r.log_offset, r.expected_old_status) for r in got] == [(2, None), (3, "approved")]

@@ -27,6 +27,7 @@ from claimguard.llm.textblocks import LOWER, blocks, word_hashes
 
 ORDER = 5
 CHUNK_BYTES = 40 << 20
+SEQUENCES_PER_GROUP = 100_000
 #: Bytes that UTF-8 never uses mark the start and the end of a text.
 START, END = 0xFE, 0xFF
 #: The bytes that UTF-8 can use, and the end.
@@ -54,13 +55,30 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> Level:
+    """Distinct keys, sorted, with their summed counts."""
+    # A stable sort only merges where the keys consist of sorted runs.
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+
+
 def _total(keys: np.ndarray, counts: np.ndarray) -> Level:
     """Distinct keys with their summed counts, without those that were never counted."""
-    distinct, group = np.unique(keys, return_inverse=True)
-    sums = np.bincount(group, counts, len(distinct))
+    distinct, sums = _summed(keys, counts.astype(float))
     return distinct[sums > 0], sums[sums > 0]
 
 
+def _values(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Value of each wanted key, all of which are among the sorted keys."""
+    # Sorted searches stay in the processor's caches.
+    order = np.argsort(wanted)
+    found = np.empty(len(wanted))
+    found[order] = values[np.searchsorted(keys, wanted[order])]
+    return found
+
+
 def log_probabilities(packed: np.ndarray, levels: list[Level]) -> np.ndarray:
     """log10 probability of each packed sequence's last byte after the bytes before it.
 
@@ -117,8 +135,7 @@ def _count(of):
     """Distinct keys of every chunk in a task, with how often the training texts hold them."""
 
     def merged(parts: list[Level]) -> Level:
-        keys, group = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        return keys, np.bincount(group, np.concatenate([p[1] for p in parts]), len(keys))
+        return _summed(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
 
     def batch_of(chunk: int, parts: list[Level]) -> pa.RecordBatch:
         keys, counts = merged(parts)
@@ -133,14 +150,14 @@ def _count(of):
                 for chunk in np.unique(chunks[start : start + len(texts)]):
                     mine = [i for i in range(len(texts)) if chunks[start + i] == chunk]
                     number, keys = of([texts[i] for i in mine])
-                    distinct, group = np.unique(keys, return_inverse=True)
-                    counts = np.bincount(group, learn[start + np.array(mine)][number], len(distinct))
+                    counted = learn[start + np.array(mine)][number]
+                    only_asked = np.unique(keys[~counted])
                     if chunk != current and parts:
                         yield batch_of(current, parts)
                         parts = []
                     current = chunk
-                    parts.append((distinct, counts))
-                    if len(parts) > 8:
+                    parts += [np.unique(keys[counted], return_counts=True), (only_asked, np.zeros(len(only_asked), np.int64))]
+                    if len(parts) > 16:
                         parts = [merged(parts)]
         if parts:
             yield batch_of(current, parts)
@@ -155,7 +172,7 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _predict(low: list[Level]):
-    """log10 probability of all sequences that share their last two context bytes."""
+    """log10 probability of all sequences of a group, which holds every sequence with the same last two context bytes."""
 
     def run(table: pa.Table) -> pa.Table:
         packed = table.column("key").to_numpy().astype(np.uint64)
@@ -180,7 +197,7 @@ def _score(texts_of: pa.Table, figures: pa.Table) -> pa.Table:
         for start, texts in blocks(batch, "text"):
             n = len(texts)
             number, hashes = _words(texts)
-            counts = word_counts[np.searchsorted(words, hashes)]
+            counts = _values(words, word_counts, hashes)
             place, grams = sequences(texts)
             new, new_words = np.eye(1, n, dtype=np.int64)[0] * new_words, 0
             out.append(
@@ -191,7 +208,7 @@ def _score(texts_of: pa.Table, figures: pa.Table) -> pa.Table:
                         "n_tokens": pa.array(np.bincount(number, minlength=n)),
                         "n_known": pa.array(np.bincount(number, counts > 0, n).astype(np.int64)),
                         "word_logs": pa.array(np.bincount(number, np.log10(counts + 1), n)),
-                        "score": pa.array(np.bincount(place, logs[np.searchsorted(packed, grams)], n)),
+                        "score": pa.array(np.bincount(place, _values(packed, logs, grams), n)),
                         "new_words": pa.array(new),
                     }
                 )
@@ -224,10 +241,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     grams = written(dealt.mapInArrow(_count(sequences), keyed), "sequences")
     totals = written(grams.groupBy("key").agg(F.sum("n").alias("n")), "contexts")
     # Pairs of bytes: at most 65,536 rows, whatever the corpus.
-    pairs = totals.where("n > 0").groupBy(F.col("key").bitwiseAND(0xFFFF).alias("key")).agg(F.sum("n").alias("n")).collect()
+    pairs = totals.where("n > 0").groupBy(F.col("key").bitwiseAND(0xFFFF).alias("key")).agg(F.sum("n").alias("n"), F.count("*").alias("longer")).collect()
     pair_keys, pair_counts = np.array([r.key for r in pairs], np.uint64), np.array([r.n for r in pairs], float)
     low = [_total(pair_keys & np.uint64(0xFF), pair_counts), _total(pair_keys, pair_counts)]
-    logs = totals.groupBy(F.shiftright("key", 8).bitwiseAND(0xFFFF).alias("context")).applyInArrow(_predict(low), "key long, value double")
+    # Sequences with the same two context bytes stay together; rare contexts share a group.
+    groups = 1 + sum(r.longer for r in pairs) // SEQUENCES_PER_GROUP
+    context = F.xxhash64(F.shiftright("key", 8).bitwiseAND(0xFFFF))
+    logs = totals.groupBy(F.pmod(context, F.lit(groups)).alias("group")).applyInArrow(_predict(low), "key long, value double")
     # Odd keys are words, even keys byte sequences.
     gram_figures = grams.join(logs, "key").select("chunk", F.shiftleft("key", 1).alias("key"), "value")
 

@@ -12,7 +12,7 @@ import hashlib
 import heapq
 import struct
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache
 from re import compile as compile_words
 from zlib import crc32
 
@@ -116,7 +116,6 @@ class Codec(dict):
         self.tokens = {i: t for t, i in ranks.items()}
         self.decimals = {i: str(i) for i in self.tokens}
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.merged = lru_cache(REMEMBERED)(lambda raw: merge(raw, self.ranks))
 
     def __missing__(self, word: str) -> bytes:
         ids: list[int] = []
@@ -124,7 +123,7 @@ class Codec(dict):
             raw = piece.encode()
             one = self.whole.get(raw)
             if one is None:
-                ids += self.merged(raw)
+                ids += merge(raw, self.ranks)
             else:
                 ids.append(one)
         self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)

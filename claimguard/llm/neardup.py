@@ -25,6 +25,8 @@ from claimguard.llm.textblocks import blocks, mix, per_text, word_hashes
 ROWS_PER_BAND = 6
 MISS = 1e-5
 STAR_SHINGLES = 1_000_000
+#: Bits of the filter that holds back texts without candidates: 16 MB, whatever the corpus.
+FILTER_BITS = 1 << 27
 
 
 def bands_for(threshold: float) -> int:
@@ -146,6 +148,27 @@ def _confirm(size: int, threshold: float):
     return run
 
 
+def with_candidates(texts: DataFrame, stars: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is in ``stars``, and few others.
+
+    Ids are hashed into a bitmap of fixed size that is sent to every task, so
+    most texts that have nothing to be compared with are never shuffled. Ids that
+    share a bit pass too; the join that follows drops them.
+    """
+    code = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bucket, bit = F.bitmap_bucket_number(code), F.bitmap_bit_position(code)
+    bitmaps = (
+        stars.select(bucket.alias("part"), bit.alias("bit"))
+        .distinct()
+        .repartition("part")
+        .groupBy("part")
+        .agg(F.bitmap_construct_agg("bit").alias("bits"))
+    )
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return texts.withColumn("part", bucket).join(F.broadcast(bitmaps), "part").where(marked).select(*texts.columns)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
@@ -190,7 +213,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
         .select("hub", "doc_id", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"))
     )
     found = (
-        dealt.join(texts, "doc_id")
+        dealt.join(with_candidates(texts, stars), "doc_id")
         .groupBy("hub", "i", "j")
         .applyInArrow(_confirm(shingle_words, threshold), "a long, b long")
     )

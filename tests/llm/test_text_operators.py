@@ -65,6 +65,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(got[i].kept == (group[i] == i) for i in range(len(texts)))
 
 
+def test_candidate_filter_keeps_every_candidate(spark):
+    texts = spark.range(20_000).selectExpr("id - 500 as doc_id", "'x' as text")
+    stars = texts.where("doc_id % 9 = 0").select("doc_id")
+    kept = {r.doc_id for r in neardup.with_candidates(texts, stars.union(stars)).collect()}
+    wanted = {i for i in range(-500, 19_500) if i % 9 == 0}
+    assert wanted <= kept and len(kept) < 1.1 * len(wanted)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert neardup.near_duplicates(table(spark, [])).count() == 0
 

@@ -32,6 +32,11 @@ def count_of(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
+def letters_of(text: Column) -> Column:
+    """The letters of ``text`` in any script, without what stands between them."""
+    return F.regexp_replace(text, r"\P{L}+", "")
+
+
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
@@ -90,8 +95,8 @@ def _words(text: Column) -> Column:
 RULES: dict[str, Callable[[Column], Column]] = {
     # More than one symbol for ten words: markup remains, tables, encoded data.
     "symbols": lambda t: 10 * count_of(t, SYMBOLS) > _words(t),
-    # Mostly capitals.
-    "capitals": lambda t: count_of(t, "ABCDEFGHIJKLMNOPQRSTUVWXYZ") > count_of(t, "abcdefghijklmnopqrstuvwxyz"),
+    # Mostly capitals, among the letters of all scripts.
+    "capitals": lambda t: let(letters_of(t), lambda letters: 2 * F.length(F.regexp_replace(letters, r"\P{Lu}+", "")) > F.length(letters)),
     # An exclamation mark for every third word.
     "exclamations": lambda t: 3 * count_of(t, "!") > _words(t),
     # More than half of the lines repeat an earlier one.

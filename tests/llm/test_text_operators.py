@@ -152,6 +152,13 @@ def test_quality_verdict_does_not_depend_on_the_order(spark):
     assert kept[0] == kept[1] == [True, False, False, True]
 
 
+def test_capitals_are_compared_with_letters_of_all_scripts(spark):
+    clean = ["Компьютеры IBM стояли в каждом отделе", "Οι υπολογιστές της IBM ήταν παντού", "كانت أجهزة IBM في كل مكتب", "사무실마다 IBM 컴퓨터가 있었다", "每个办公室都有 IBM 电脑"]
+    shouted = ["КУПИТЕ НАШИ ТОВАРЫ сейчас", "BUY OUR GOODS now"]
+    rows = quality.judge_quality(table(spark, clean + shouted)).orderBy("doc_id").collect()
+    assert [r.rejected_by for r in rows] == [None] * len(clean) + ["capitals"] * len(shouted)
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((1500, 24))

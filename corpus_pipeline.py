@@ -21,8 +21,14 @@ from claimguard.llm.personal import find_personal_data, redact
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a recognisable language, and label the others with the language found."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without a letter, and label the others with the language found.
+
+    Where no document teaches a language, for want of labels, ``lang`` stays as it is.
+    """
+    languages = learn_languages(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, languages).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

@@ -14,6 +14,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from claimguard.llm import bytebpe, language, licenses, mixing, neardup, neighbours, personal, ppm, quality, tokencount
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -90,6 +91,13 @@ def test_language_is_found_in_held_out_text(spark):
     assert {r.lang_pred for r in language.identify_languages(fresh, {}).collect()} == {"und"}
 
 
+def test_corpus_without_labels_keeps_its_texts(spark):
+    docs = table(spark, ["plain words", "слово", "12 + 3", "", None], lang=[None] * 5)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert [(r.doc_id, r.lang) for r in kept.orderBy("doc_id").collect()] == [(0, None), (1, None)]
+
+
 def test_bpe_equals_tiktoken_and_decodes(spark):
     with open(ranks_path()) as file:
         ranks = bytebpe.read_ranks([*file])

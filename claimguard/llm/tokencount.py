@@ -3,6 +3,9 @@
 An Aho-Corasick automaton lists every vocabulary piece at every position. A
 dynamic program carries the best score and its number of pieces. Among equal
 scores the longest last piece wins, as in the SentencePiece library.
+
+Where a model has scores of -1e9 beside small ones, as files of BPE pieces may,
+the library can choose other pieces, and the counts here differ from its counts.
 """
 
 from __future__ import annotations

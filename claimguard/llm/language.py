@@ -19,7 +19,7 @@ from claimguard.llm.textblocks import blocks, mix
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
-_BLOCK = 1 << 19
+_SLICE = 1024
 
 
 def letter_vectors(letters: np.ndarray) -> np.ndarray:
@@ -29,36 +29,72 @@ def letter_vectors(letters: np.ndarray) -> np.ndarray:
     return np.unpackbits(bits.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
 
 
-def trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(counts, vectors, has_letter): trigram counts per text and each trigram's vector.
+def _binder(letters: np.ndarray):
+    """Function from trigram codes to their vectors; code 0 is a blank, others number ``letters``."""
+    base = len(letters) + 1
+
+    def rolled(codes: np.ndarray, turn: int) -> np.ndarray:
+        vectors = letter_vectors(letters[np.maximum(codes, 1) - 1])
+        vectors[codes == 0] = 1
+        return np.roll(vectors, turn, 1)
+
+    # Alphabets fit a table; the letters of larger scripts are made when needed.
+    tables = [rolled(np.arange(base), turn) for turn in (2, 1, 0)] if 1 < base <= _SLICE else None
+
+    def bind(grams: np.ndarray) -> np.ndarray:
+        codes = (grams // base**2, grams // base % base, grams % base)
+        if tables:
+            return tables[0][codes[0]] * tables[1][codes[1]] * tables[2][codes[2]]
+        return rolled(codes[0], 2) * rolled(codes[1], 1) * rolled(codes[2], 0)
+
+    return bind
+
+
+def profiles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(vectors, has_letter): the sum of its trigrams' vectors for every text.
 
     Case is folded; everything but letters separates words and counts as a blank.
     Trigrams with a blank in the middle say nothing about a word and are left out.
+    Trigram vectors exist for _SLICE distinct trigrams at a time, so scripts with
+    many letters need no more memory than others.
     """
-    text = " " + "  ".join(t.decode().lower() for t in texts) + "  "
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    starts = np.cumsum([0] + [len(t.decode().lower()) + 2 for t in texts])
+    folded = [t.decode().lower() for t in texts]
+    points = np.frombuffer((" " + "  ".join(folded) + "  ").encode("utf-32-le"), np.uint32)
+    starts = np.cumsum([0] + [len(t) + 2 for t in folded])
     present = np.flatnonzero(np.bincount(points))
     letters = np.array([p for p in present if chr(p).isalpha()], np.int64)
-    local = np.zeros(present[-1] + 1, np.int64)
-    local[letters] = np.arange(1, len(letters) + 1)
-    code = local[points]
+    place = np.zeros(present[-1] + 1, np.int64)
+    place[letters] = np.arange(1, len(letters) + 1)
+    code = place[points]
     base = len(letters) + 1
     middle = np.flatnonzero(code[1:-1]) + 1
     gram = (code[middle - 1] * base + code[middle]) * base + code[middle + 1]
     row = np.searchsorted(starts, middle, "right") - 1
     if base**3 <= 1 << 22:
-        known = np.flatnonzero(np.bincount(gram, minlength=1))
+        uses = np.bincount(gram, minlength=1)
+        known = np.flatnonzero(uses)
         place = np.zeros(base**3, np.int64)
         place[known] = np.arange(len(known))
-        column = place[gram]
+        column, uses = place[gram], uses[known]
     else:
-        known, column = np.unique(gram, return_inverse=True)
-    counts = np.bincount(row * len(known) + column, minlength=len(texts) * len(known)).reshape(len(texts), len(known))
-    table = np.vstack([np.ones((1, DIMENSIONS), np.float32), letter_vectors(letters)])
-    first, second, third = known // base**2, known // base % base, known % base
-    vectors = np.roll(table, 2, 1)[first] * np.roll(table, 1, 1)[second] * table[third]
-    return counts, vectors, counts.any(1)
+        known, column, uses = np.unique(gram, return_inverse=True, return_counts=True)
+    bind = _binder(letters)
+    total = np.zeros((len(texts), DIMENSIONS), np.float32)
+    if 2 * len(known) > len(gram):
+        # Mostly single uses: add up the vectors of each text, in reading order.
+        for low in range(0, len(gram), _SLICE):
+            owner = row[low : low + _SLICE]
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            total[owner[first]] += np.add.reduceat(bind(gram[low : low + _SLICE]), first, axis=0)
+        return total, np.bincount(row, minlength=len(texts)) > 0
+    order = np.argsort(column.astype(np.uint16) if len(known) <= 1 << 16 else column, kind="stable")
+    ends = np.concatenate([[0], np.cumsum(uses)])
+    for low in range(0, len(known), _SLICE):
+        part = known[low : low + _SLICE]
+        used = order[ends[low] : ends[low + len(part)]]
+        counts = np.bincount(row[used] * len(part) + column[used] - low, minlength=len(texts) * len(part))
+        total += counts.reshape(len(texts), len(part)).astype(np.float32) @ bind(part)
+    return total, np.bincount(row, minlength=len(texts)) > 0
 
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,12 +102,11 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
         langs = batch.column("lang").to_pylist()
-        for start, texts in blocks(batch, "text", _BLOCK):
-            counts, vectors, _ = trigrams(texts)
+        for start, texts in blocks(batch, "text"):
+            vectors, _ = profiles(texts)
             names = np.array(langs[start : start + len(texts)], object)
             for name in set(names):
-                add = counts[names == name].sum(0).astype(np.float64) @ vectors
-                sums[name] = sums.get(name, 0) + add
+                sums[name] = sums.get(name, 0) + vectors[names == name].sum(0, dtype=np.float64)
     for name, total in sums.items():
         yield pa.record_batch({"lang": pa.array([name]), "bundle": pa.array([total], pa.list_(pa.float64()))})
 
@@ -109,11 +144,10 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], keep:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in blocks(batch, "__text", _BLOCK):
+            for start, texts in blocks(batch, "__text"):
                 best, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
                 if names:
-                    counts, vectors, lettered = trigrams(texts)
-                    profile = counts.astype(np.float32) @ vectors
+                    profile, lettered = profiles(texts)
                     cosine = (profile @ matrix) / np.maximum(np.linalg.norm(profile, axis=1), 1e-9)[:, None]
                     top = cosine.argmax(1)
                     best = [names[t] if ok else UNKNOWN for t, ok in zip(top, lettered, strict=True)]

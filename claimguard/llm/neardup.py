@@ -24,7 +24,7 @@ from claimguard.llm.textblocks import blocks, mix, per_text, word_hashes
 
 ROWS_PER_BAND = 6
 MISS = 1e-5
-STAR_SHINGLES = 1_000_000
+STAR_SHINGLES = 500_000
 #: Bits of the filter that holds back texts without candidates: 16 MB, whatever the corpus.
 FILTER_BITS = 1 << 27
 
@@ -43,7 +43,7 @@ def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
     number, words = word_hashes(texts)
     bounds = per_text(number, len(texts))
     rolled = np.zeros(len(words), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(words))):
         rolled[: len(words) - k] = mix(rolled[: len(words) - k] + words[k:])
     sets = []
     for a, b in zip(bounds[:-1], bounds[1:], strict=True):
@@ -110,21 +110,23 @@ def links(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     """Group number of each set: sets are grouped when a chain of pairs at or above ``threshold`` joins them.
 
     Overlaps are counted through an inverted index from shingle to sets, so a
-    set is only compared where it has shingles in common.
+    set is only compared where it has shingles in common. Once one group holds
+    most of the sets, its members are no longer compared themselves: every pair
+    that could still join something has its other end outside that group.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
     _, term = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(n), sizes)
     order = np.argsort(term, kind="stable")
-    holders = owner[order]
+    holders = np.repeat(np.arange(n, dtype=np.int32), sizes)[order]
     at = np.searchsorted(term[order], np.arange(term.max() + 2))
     ends = np.cumsum(sizes)
     group = np.arange(n)
     percent = round(threshold * 100)
+    main = None
     for i in range(n):
-        if not group.any():
-            break
+        if main is not None and group[i] == group[main]:
+            continue
         terms = term[ends[i] - sizes[i] : ends[i]]
         lengths = at[terms + 1] - at[terms]
         picks = np.repeat(at[terms] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
@@ -133,6 +135,8 @@ def links(sets: list[np.ndarray], threshold: float) -> np.ndarray:
         joined = np.unique(group[near])
         if len(joined) > 1:
             group[np.isin(group, joined)] = joined[0]
+        if main is None and 2 * np.count_nonzero(group == group[i]) > n:
+            main = i
     return group
 
 
@@ -169,32 +173,18 @@ def with_candidates(texts: DataFrame, stars: DataFrame) -> DataFrame:
     return texts.withColumn("part", bucket).join(F.broadcast(bitmaps), "part").where(marked).select(*texts.columns)
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
+def first_copies(described: DataFrame) -> DataFrame:
+    """The smallest doc_id of every set of shingles: (n_shingles, content, first_id)."""
+    return described.where("n_shingles > 0").groupBy("n_shingles", "content").agg(F.min("doc_id").alias("first_id"))
 
-    ``docs`` has ``doc_id`` (long, unique) and ``text``; other columns are ignored.
-    ``threshold`` counts in whole percent. Returns one row per document:
-    ``doc_id, n_shingles, component_id`` (smallest doc_id reachable over links,
-    itself included) and ``kept`` (true for that smallest document).
 
-    Null or empty texts and texts without words have no shingles and are linked
-    with nothing. Equal sets are grouped first by a 64-bit content sum, so large
-    groups of exact copies cost one comparison. Rows with a null doc_id are left out.
+def group_linked(described: DataFrame, texts: DataFrame, shared: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Decide every pair that shares a bucket, and label each document with its group.
+
+    ``described`` has one row per document (doc_id, n_shingles, content), ``shared``
+    one row per bucket of two or more different sets and member (doc_id,
+    n_shingles, bucket, size), where only the first of equal sets is a member.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    bands = bands_for(threshold)
-    described = written(
-        texts.mapInArrow(_describe(shingle_words, bands), "doc_id long, n_shingles long, content long, bands array<long>"),
-        "signatures",
-    )
-    copies = described.where("n_shingles > 0").groupBy("n_shingles", "content").agg(F.min("doc_id").alias("first_id"))
-    with_first = described.select("doc_id", "n_shingles", "content").join(copies, ["n_shingles", "content"], "left")
-    members = (
-        described.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-        .select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    )
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = written(members.join(sizes, "bucket"), "buckets")
     # The hub of a bucket is the member that meets most others over all its buckets.
     reach = shared.groupBy("doc_id").agg(F.sum("size").alias("reach"))
     hubs = (
@@ -215,10 +205,38 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     found = (
         dealt.join(with_candidates(texts, stars), "doc_id")
         .groupBy("hub", "i", "j")
-        .applyInArrow(_confirm(shingle_words, threshold), "a long, b long")
+        .applyInArrow(_confirm(size, threshold), "a long, b long")
     )
     groups = components(found)
+    with_first = described.select("doc_id", "n_shingles", "content").join(first_copies(described), ["n_shingles", "content"], "left")
     smallest = F.coalesce("component", "first_id", "doc_id")
     return with_first.join(groups, with_first.first_id == groups.node, "left").select(
         "doc_id", "n_shingles", smallest.alias("component_id"), (smallest == F.col("doc_id")).alias("kept")
     )
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
+
+    ``docs`` has ``doc_id`` (long, unique) and ``text``; other columns are ignored.
+    ``threshold`` counts in whole percent. Returns one row per document:
+    ``doc_id, n_shingles, component_id`` (smallest doc_id reachable over links,
+    itself included) and ``kept`` (true for that smallest document).
+
+    Null or empty texts and texts without words have no shingles and are linked
+    with nothing. Equal sets are grouped first by a 64-bit content sum, so large
+    groups of exact copies cost one comparison. Rows with a null doc_id are left out.
+    """
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    bands = bands_for(threshold)
+    described = written(
+        texts.mapInArrow(_describe(shingle_words, bands), "doc_id long, n_shingles long, content long, bands array<long>"),
+        "signatures",
+    )
+    members = (
+        described.join(first_copies(described).select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+        .select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    )
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = written(members.join(sizes, "bucket"), "buckets")
+    return group_linked(described, texts, shared, shingle_words, threshold)

@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimguard.llm.bytebpe import round_trip_digests
+from claimguard.llm.jaccard import jaccard_groups
 from claimguard.llm.language import identify_languages, learn_languages
 from claimguard.llm.licenses import scan_licenses
+from claimguard.llm.merkle import fold, merkle_manifest, row_hash
 from claimguard.llm.mixing import mix_sources
 from claimguard.llm.neardup import near_duplicates
 from claimguard.llm.neighbours import nearest
 from claimguard.llm.personal import KINDS, find_personal_data
 from claimguard.llm.ppm import score_texts
 from claimguard.llm.quality import judge_quality, statistics
+from claimguard.llm.search import search
 from claimguard.llm.tokencount import count_tokens
 
 
@@ -98,3 +101,30 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """License notices in all documents."""
     return scan_licenses(_table(spark, sf_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best, by the terms they share."""
+    return search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether it exposes a copy of the table that was tampered with.
+
+    The copy lacks all line breaks in about half of the texts.
+    """
+    docs = _table(spark, sf_dir, "documents")
+    fields = lambda text: row_hash([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+    tampered = F.when(_held_out(0, 2), F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", fields(F.col("text")).alias("leaf"), fields(tampered).alias("found_leaf"))
+    proven = merkle_manifest(leaves, "source", ["doc_id"]).withColumn("folded_root", fold(F.col("found_leaf"), F.col("beside")))
+    siblings = F.array_join(F.transform("beside", lambda step: F.concat(step["left"], step["right"])), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by every pair whose five-word shingles agree to 80 percent."""
+    return jaccard_groups(_table(spark, sf_dir, "documents")).drop("kept")

@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
+BLOCK_ROWS = 2048
 _M1, _M2, _GAP = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15)
 _STEP = 0x5851F42D4C957F2D
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
@@ -50,13 +51,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def blocks(batch: pa.RecordBatch, column: str, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Slices of a batch as (first row, texts as UTF-8); a null text is empty.
 
-    A slice ends once it holds ``limit`` bytes, so work arrays stay small
-    whatever the batch size; a single longer text forms a slice of its own.
+    A slice ends once it holds ``limit`` bytes or BLOCK_ROWS texts, so work arrays
+    stay small whatever the batch; a single longer text forms a slice of its own.
     """
     start, size, texts = 0, 0, []
     for i, value in enumerate(batch.column(column)):
         text = (value.as_py() or "").encode()
-        if texts and size + len(text) > limit:
+        if texts and (size + len(text) > limit or len(texts) == BLOCK_ROWS):
             yield start, texts
             start, size, texts = i, 0, []
         texts.append(text)
@@ -65,10 +66,13 @@ def blocks(batch: pa.RecordBatch, column: str, limit: int = BLOCK_BYTES) -> Iter
         yield start, texts
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case A-Z and hash every word: (text number, hash), in reading order."""
+def word_hashes(texts: list[bytes], between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case A-Z and hash every word: (text number, hash), in reading order.
+
+    ``between`` marks the byte values that separate words; a blank must be one.
+    """
     raw = LOWER[np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)]
-    space = SPACE[raw]
+    space = between[raw]
     edge = np.flatnonzero(space[1:] != space[:-1]) + 1
     first, end = edge[0::2], edge[1::2]
     up, down = _powers(len(raw))

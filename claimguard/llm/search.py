@@ -12,8 +12,9 @@ a document must reach, and every document whose bound reaches it is scored too.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,12 @@ from claimguard.llm.textblocks import blocks, mix, word_hashes
 #: Bytes that end a term: ASCII other than letters and digits.
 BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 #: A term has one group of bits for each of these occurrence counts that it reaches.
-REACHED = (1, 2, 3, 5, 9)
-HASHES = 4
+REACHED = (1, 2, 3, 4, 5, 6, 8, 10, 13, 16, 20, 25, 32, 40, 50, 64, 80, 100, 128, 256)
+HASHES = 5
 #: Bits per signature entry, rounded up to a power of two for the whole signature.
-BITS_PER_ENTRY = 10
+BITS_PER_ENTRY = 14
 BLOCK_BITS = 1 << 22
-#: Queries that meet a block of signatures at a time.
+#: Queries searched at a time.
 QUERY_BLOCK = 256
 
 _INDEX = (
@@ -117,6 +118,21 @@ def part_score(times, norm):
     return (1_000_000_000 * times) // (1000 * times + 20 * norm)
 
 
+class Queries(NamedTuple):
+    """A block of queries: their terms, what each term weighs for each query, and what a document must reach."""
+
+    ids: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    floor: np.ndarray
+    last: np.ndarray
+
+    def reach(self, scores: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Whether each document (columns) may still be among the best of each query (rows)."""
+        floor = self.floor[:, None]
+        return (scores > floor) | ((scores == floor) & (floor > 0) & (docs <= self.last[:, None]))
+
+
 def upper_bounds(index: dict, terms: np.ndarray, weights: np.ndarray, filled: int, total: int) -> np.ndarray:
     """Highest possible score of every document of a block (columns) for every query (rows of ``weights``)."""
     lengths = np.array(index["lengths"], np.int64)
@@ -139,63 +155,78 @@ def upper_bounds(index: dict, terms: np.ndarray, weights: np.ndarray, filled: in
     return bounds
 
 
-def _bound(filled: int, total: int, top: int | None):
-    """Documents of a block with their bounds: the ``top`` per query, or all that reach the query's floor."""
+def _highest(queries: Queries, filled: int, total: int, top: int):
+    """The ``top`` documents of a block by bound, for every query."""
 
     def run(table: pa.Table) -> pa.Table:
-        found = []
+        parts = []
         for row in table.to_pylist():
-            queries = row["queries"]
-            terms, column = np.unique(np.concatenate([q["terms"] for q in queries]).astype(np.int64), return_inverse=True)
-            weights = np.zeros((len(queries), len(terms)))
-            line = np.repeat(np.arange(len(queries)), [len(q["terms"]) for q in queries])
-            weights[line, column] = np.concatenate([q["weights"] for q in queries])
-            bounds = upper_bounds(row, terms.view(np.uint64), weights, filled, total)
-            ids = np.array(row["ids"], np.int64)
-            for query, bound in zip(queries, bounds, strict=True):
-                floor, last = query["floor"], query["last"]
-                pick = np.flatnonzero((bound > max(floor, 0)) | ((bound == floor) & (floor > 0) & (ids <= last)))
-                if top is not None and len(pick) > top:
+            docs = np.array(row["ids"], np.int64)
+            for query, bound in zip(queries.ids, upper_bounds(row, queries.terms, queries.weights, filled, total), strict=True):
+                pick = np.flatnonzero(bound)
+                if len(pick) > top:
                     pick = pick[np.argpartition(-bound[pick], top - 1)[:top]]
-                found.append((np.full(len(pick), query["item_id"]), ids[pick], bound[pick]))
-        columns = [np.concatenate(x) for x in zip(*found, strict=True)]
+                parts.append((np.full(len(pick), query), docs[pick], bound[pick]))
+        columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
         return pa.table(dict(zip(("item_id", "doc_id", "bound"), map(pa.array, columns), strict=True)))
 
     return run
 
 
+def _reaching(queries: Queries, filled: int, total: int):
+    """Documents of a block whose bound reaches what some query asks for."""
+
+    def run(table: pa.Table) -> pa.Table:
+        found = []
+        for row in table.to_pylist():
+            docs = np.array(row["ids"], np.int64)
+            bounds = upper_bounds(row, queries.terms, queries.weights, filled, total)
+            found.append(docs[queries.reach(bounds, docs).any(0)])
+        return pa.table({"doc_id": pa.array(np.concatenate(found))})
+
+    return run
+
+
+def _score(queries: Queries, filled: int, total: int):
+    """Exact scores of whole texts; pairs below what the query asks for are left out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in blocks(batch, "text"):
+                docs = batch.column("doc_id").slice(start, len(texts)).to_numpy()
+                owner, terms, times = term_counts(texts)
+                norm = 50 + (50 * np.bincount(owner, times, len(texts)).astype(np.int64) * filled) // total
+                place = np.minimum(np.searchsorted(queries.terms, terms), len(queries.terms) - 1)
+                asked = queries.terms[place] == terms
+                share = np.zeros((len(queries.terms), len(texts)))
+                share[place[asked], owner[asked]] = part_score(times[asked], norm[owner[asked]])
+                # Whole numbers below 2**53, so these sums are exact.
+                scores = (queries.weights @ share).astype(np.int64)
+                query, doc = np.nonzero(queries.reach(scores, docs))
+                columns = queries.ids[query], docs[doc], scores[query, doc]
+                yield pa.record_batch(dict(zip(("item_id", "doc_id", "score"), map(pa.array, columns), strict=True)))
+
+    return run
+
+
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, texts in blocks(batch, "text"):
-            owner, terms, times = term_counts(texts)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(texts)))]).astype(np.int32)
-            kept = [batch.column(i).slice(start, len(texts)) for i, name in enumerate(batch.schema.names) if name != "text"]
-            names = [name for name in batch.schema.names if name != "text"]
-            lists = [pa.ListArray.from_arrays(ends, pa.array(x.view(np.int64))) for x in (terms, times)]
-            yield pa.RecordBatch.from_arrays([*kept, *lists], names=[*names, "terms", "times"])
-
-
-def score_pairs(pairs: DataFrame, weights: DataFrame, texts: DataFrame, filled: int, total: int) -> DataFrame:
-    """Exact scores of the pairs (item_id, doc_id), read from the texts."""
-    counted = (
-        texts.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .withColumn("copy", F.xxhash64("text"))
-        .distinct()
-        .mapInArrow(_terms, "doc_id long, copy long, terms array<long>, times array<long>")
-        .withColumn("length", F.aggregate("times", F.lit(0).cast("long"), lambda a, b: a + b))
-        .withColumn("norm", F.expr(f"50 + (50 * length * {filled}) div {total}"))
-        .select("doc_id", "copy", "norm", F.inline(F.arrays_zip("terms", "times")))
-        .withColumnRenamed("terms", "term")
-    )
-    share = F.expr("weight * ((1000000000 * times) div (1000 * times + 20 * norm))")
-    return (
-        pairs.select("item_id", "doc_id")
-        .join(weights, "item_id")
-        .join(counted, ["doc_id", "term"])
-        .groupBy("item_id", "doc_id", "copy")
-        .agg(F.sum(share).alias("score"))
-        .where("score > 0")
-    )
+            owner, terms, _ = term_counts(texts)
+            items = batch.column("item_id").slice(start, len(texts)).take(pa.array(owner))
+            yield pa.record_batch({"item_id": items, "term": pa.array(terms.view(np.int64))})
+
+
+def query_blocks(weights: DataFrame) -> Iterator[Queries]:
+    """The weighted terms in blocks of QUERY_BLOCK queries; only one block is held at a time."""
+    items = weights.groupBy("item_id").agg(F.collect_list("term").alias("terms"), F.collect_list("weight").alias("weights"))
+    rows = items.orderBy("item_id").toLocalIterator()
+    while block := [*islice(rows, QUERY_BLOCK)]:
+        terms, column = np.unique(np.concatenate([np.array(r.terms, np.int64).view(np.uint64) for r in block]), return_inverse=True)
+        table = np.zeros((len(block), len(terms)))
+        table[np.repeat(np.arange(len(block)), [len(r.terms) for r in block]), column] = np.concatenate([r.weights for r in block])
+        none = np.zeros(len(block), np.int64)
+        yield Queries(np.array([r.item_id for r in block], np.int64), terms, table, none, none)
 
 
 def search(docs: DataFrame, queries: DataFrame, top: int = 50) -> DataFrame:
@@ -210,20 +241,18 @@ def search(docs: DataFrame, queries: DataFrame, top: int = 50) -> DataFrame:
     Returns ``item_id, rank`` (from 1)``, doc_id, score``; documents that share no
     term with the query have no row, equal scores go by ascending doc_id. Null and
     empty texts hold no terms. Rows without an id take no part. Rows that share an
-    item_id form one query; documents that share a doc_id but not the text are
-    ranked apart, and repeated rows are listed once.
+    item_id form one query. Rows that repeat a doc_id count as documents, but the
+    id is listed once, with its highest score.
     """
     spark = docs.sparkSession
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     index = written(texts.mapInArrow(_sign, _INDEX), "signatures")
     filled, total = index.agg(F.sum("filled"), F.sum("total")).first()
-    if not total:
-        return spark.createDataFrame([], "item_id long, rank int, doc_id long, score long")
+    found = spark.createDataFrame([], "item_id long, rank int, doc_id long, score long")
     asked = (
         queries.where("item_id is not null")
         .select(F.col("item_id").cast("long").alias("item_id"), "text")
-        .mapInArrow(_terms, "item_id long, terms array<long>, times array<long>")
-        .select("item_id", F.explode("terms").alias("term"))
+        .mapInArrow(_terms, "item_id long, term long")
         .distinct()
     )
     holders = (
@@ -233,35 +262,25 @@ def search(docs: DataFrame, queries: DataFrame, top: int = 50) -> DataFrame:
         .groupBy("term")
         .agg(F.sum("holders").alias("holders"))
     )
-    rarity = F.floor(1000 * F.log(F.lit(2.0 * filled + 2) / (2 * F.col("holders") + 1)))
+    rarity = F.floor(1000 * F.log(F.lit(2.0 * (filled or 0) + 2) / (2 * F.col("holders") + 1)))
     weights = written(asked.join(holders, "term").select("item_id", "term", rarity.alias("weight")), "query-terms")
-    query_blocks = math.ceil(weights.agg(F.count_distinct("item_id")).first()[0] / QUERY_BLOCK) or 1
-
-    def bounded(floors: DataFrame, most: int | None) -> DataFrame:
-        grouped = (
-            weights.groupBy("item_id")
-            .agg(F.collect_list("term").alias("terms"), F.collect_list("weight").alias("weights"))
-            .join(floors, "item_id", "left")
-            .fillna(0, ["floor", "last"])
-            .groupBy(F.pmod(F.xxhash64("item_id"), F.lit(query_blocks)).alias("asked"))
-            .agg(F.collect_list(F.struct("item_id", "terms", "weights", "floor", "last")).alias("queries"))
-        )
-        # Blocks of queries meet blocks of signatures: all documents are searched, none is paired with a query here.
-        return (
-            index.select("ids", "lengths", "bits_log", "bits")
-            .crossJoin(grouped)
-            .groupBy(F.xxhash64("bits"), "asked")
-            .applyInArrow(_bound(filled, total, most), "item_id long, doc_id long, bound long")
-        )
 
-    def ranked(rows: DataFrame, score: str, *ties: str) -> DataFrame:
-        order = Window.partitionBy("item_id").orderBy(F.desc(score), "doc_id", *ties)
+    def ranked(rows: DataFrame, score: str) -> DataFrame:
+        order = Window.partitionBy("item_id").orderBy(F.desc(score), "doc_id")
         return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
 
-    nothing = spark.createDataFrame([], "item_id long, floor long, last long")
-    likely = ranked(bounded(nothing, top), "bound")
-    scored = ranked(score_pairs(likely, weights, texts, filled, total), "score", "copy")
-    floors = scored.where(F.col("rank") == top).select("item_id", F.col("score").alias("floor"), F.col("doc_id").alias("last"))
-    candidates = written(bounded(written(floors, "floors"), None), "candidates")
-    best = ranked(score_pairs(candidates, weights, texts, filled, total), "score", "copy")
-    return best.select("item_id", "rank", "doc_id", "score")
+    def scored(block: Queries, ids: DataFrame) -> DataFrame:
+        some = texts.join(written(ids.select("doc_id").distinct(), "candidates"), "doc_id", "left_semi")
+        rows = some.mapInArrow(_score(block, filled, total), "item_id long, doc_id long, score long")
+        return ranked(rows.groupBy("item_id", "doc_id").agg(F.max("score").alias("score")), "score")
+
+    signatures = index.select("ids", "lengths", "bits_log", "bits").groupBy(F.xxhash64("bits"))
+    for block in query_blocks(weights):
+        bounds = signatures.applyInArrow(_highest(block, filled, total, top), "item_id long, doc_id long, bound long")
+        # One row per query: the last of its best documents so far.
+        floors = {r.item_id: r for r in scored(block, ranked(bounds, "bound")).where(F.col("rank") == top).collect()}
+        floor, last = ([getattr(floors.get(i), name, 0) for i in block.ids.tolist()] for name in ("score", "doc_id"))
+        block = block._replace(floor=np.array(floor, np.int64), last=np.array(last, np.int64))
+        candidates = signatures.applyInArrow(_reaching(block, filled, total), "doc_id long")
+        found = found.union(scored(block, candidates).select(*found.columns))
+    return found

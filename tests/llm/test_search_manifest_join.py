@@ -42,7 +42,8 @@ def brute_search(docs, items, top):
     return rows
 
 
-def test_search_equals_scoring_everything(spark):
+def test_search_equals_scoring_everything(spark, monkeypatch):
+    monkeypatch.setattr(search, "QUERY_BLOCK", 9)
     random.seed(5)
     words = [f"w{i}" for i in range(300)]
     skewed = lambda n: " ".join(words[int(300 * random.random() ** 3)] for _ in range(n))
@@ -61,7 +62,7 @@ def test_search_of_nothing_and_repeated_rows(spark):
     assert search.search(table(spark, [None, "-"]), asked).count() == 0
     assert search.search(table(spark, ["one"]), asked.limit(0)).count() == 0
     docs = spark.createDataFrame([(1, "one two"), (1, "one two"), (1, "two"), (None, "one"), (2, "three")], "doc_id long, text string")
-    assert [(r.rank, r.doc_id) for r in search.search(docs, asked).orderBy("rank").collect()] == [(1, 1), (2, 1)]
+    assert [(r.rank, r.doc_id) for r in search.search(docs, asked).collect()] == [(1, 1)]
 
 
 def test_bounds_are_never_too_low():

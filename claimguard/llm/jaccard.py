@@ -164,18 +164,16 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     """
     percent = round(threshold * 100)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    roles = written(
-        texts.mapInArrow(
-            _describe(shingle_words, percent),
-            "doc_id long, n_shingles long, content long, step int, room long, keys array<long>",
-        ),
-        "segments",
+    roles = texts.mapInArrow(
+        _describe(shingle_words, percent),
+        "doc_id long, n_shingles long, content long, step int, room long, keys array<long>",
     )
-    described = roles.where("step = 0").select("doc_id", "n_shingles", "content")
-    firsts = first_copies(described).select(F.col("first_id").alias("doc_id"))
-    members = roles.join(firsts, "doc_id", "left_semi").select("doc_id", "n_shingles", "step", "room", F.explode("keys").alias("bucket"))
+    # Keys outweigh the texts' other figures, so they are made again rather than stored.
+    described = written(roles.where("step = 0").select("doc_id", "n_shingles", "content"), "shingle-sets")
+    members = roles.select("doc_id", "n_shingles", "step", "room", F.explode("keys").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = written(members.join(sizes, "bucket"), "shared-segments")
+    firsts = first_copies(described).select(F.col("first_id").alias("doc_id"))
+    shared = written(members.join(sizes, "bucket").join(firsts, "doc_id", "left_semi"), "shared-segments")
     costly = shared.where(F.col("size") > COSTLY)
     short_of_room = costly.groupBy("doc_id", "step").agg(F.count("*").alias("found"), F.max("room").alias("room")).where("found > room")
     kept = shared.where(F.col("size") <= COSTLY).union(costly.join(short_of_room, ["doc_id", "step"], "left_semi").select(*shared.columns))

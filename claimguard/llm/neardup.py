@@ -182,8 +182,8 @@ def group_linked(described: DataFrame, texts: DataFrame, shared: DataFrame, size
     """Decide every pair that shares a bucket, and label each document with its group.
 
     ``described`` has one row per document (doc_id, n_shingles, content), ``shared``
-    one row per bucket of two or more different sets and member (doc_id,
-    n_shingles, bucket, size), where only the first of equal sets is a member.
+    one row per bucket and member (doc_id, n_shingles, bucket, size), where only
+    the first of equal sets is a member.
     """
     # The hub of a bucket is the member that meets most others over all its buckets.
     reach = shared.groupBy("doc_id").agg(F.sum("size").alias("reach"))
@@ -195,7 +195,12 @@ def group_linked(described: DataFrame, texts: DataFrame, shared: DataFrame, size
     )
     stars = written(shared.join(hubs, "bucket").select("hub", "doc_id", "n_shingles").distinct(), "stars")
     # A star too large for one task is cut into parts, and every two parts meet in a task.
-    parts = stars.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / STAR_SHINGLES).cast("int").alias("parts"))
+    parts = (
+        stars.groupBy("hub")
+        .agg(F.ceil(F.sum("n_shingles") / STAR_SHINGLES).cast("int").alias("parts"), F.count("*").alias("members"))
+        .where("members > 1")
+        .drop("members")
+    )
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     dealt = (
         stars.join(parts, "hub")

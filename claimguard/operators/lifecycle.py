@@ -11,11 +11,18 @@ from claimguard.sources.contracts import OPEN_STATUSES
 from claimguard.sources.landings import distinct_records
 
 
-def alert_lifecycle(
+#: Arrival order of a claim's records.
+ARRIVAL = ["log_time", "_table", "log_offset", "log_partition"]
+
+
+def alert_history(
     submission_records: DataFrame, status_records: DataFrame, document_records: DataFrame
 ) -> DataFrame:
     """Replays each claim's records in arrival order and tracks its alert.
 
+    One row per record: claim_id, the ARRIVAL columns, ``exists`` (the alert is
+    present after the record), ``raised`` and ``withdrawn`` (the record changed it).
+
     Order: log time, then table (submission, status, document), then offset and
     partition. After each record the alert exists when the claim has a
     submission, its latest status so far (newest event time) is open and no
@@ -43,7 +50,7 @@ def alert_lifecycle(
         .withColumn("_is_sub", (F.col("_table") == 0).cast("long"))
         .withColumn("_is_doc", (F.col("_table") == 2).cast("long"))
     )
-    order = ["log_time", "_table", "log_offset", "log_partition"]
+    order = ARRIVAL
     sliced = range_slices(events, [F.col("claim_id")] + [F.col(c) for c in order])
 
     # Running state within each slice of a claim's history.
@@ -86,13 +93,21 @@ def alert_lifecycle(
     ).otherwise(F.lit(False))
     by_row = Window.partitionBy("_pid", "claim_id").orderBy(*order)
     flagged = j.withColumn("exists", exists).withColumn(
-        "raised",
-        F.col("exists") & ~F.coalesce(F.lag("exists").over(by_row), before_slice),
+        "_before", F.coalesce(F.lag("exists").over(by_row), before_slice)
+    )
+    return flagged.select(
+        "claim_id", *order, "exists",
+        (F.col("exists") & ~F.col("_before")).alias("raised"),
+        (~F.col("exists") & F.col("_before")).alias("withdrawn"),
     )
-    per_claim = flagged.groupBy("claim_id").agg(
+
+
+def alert_lifecycle(history: DataFrame) -> DataFrame:
+    """Per alert ever raised: how often, when first, and whether it is open now."""
+    per_claim = history.groupBy("claim_id").agg(
         F.count_if("raised").alias("raised_count"),
         F.min(F.when(F.col("raised"), F.col("log_time"))).alias("first_raised_at"),
-        F.max(F.struct(*[F.col(c) for c in order], F.col("exists"))).alias("_last"),
+        F.max(F.struct(*[F.col(c) for c in ARRIVAL], F.col("exists"))).alias("_last"),
     )
     return per_claim.where(F.col("raised_count") > 0).select(
         F.concat(F.lit(ALERT_ID_PREFIX), F.col("claim_id")).alias("alert_id"),
@@ -101,3 +116,34 @@ def alert_lifecycle(
         "first_raised_at",
         F.col("_last.exists").alias("is_open"),
     )
+
+
+def provider_alert_trend(history: DataFrame, enriched: DataFrame) -> DataFrame:
+    """New, re-raised and withdrawn alerts per provider and day, with the balance at the day's end.
+
+    A change counts for the UTC day on which its record was received. The balance
+    adds up all raises minus all withdrawals so far, so the last one equals the
+    provider's current alerts. Days without a change have no row.
+    """
+    changes = history.where(F.col("raised") | F.col("withdrawn")).select(
+        "claim_id", F.to_date("log_time").alias("day"),
+        F.col("raised").cast("bigint").alias("raised"), F.col("withdrawn").cast("bigint").alias("withdrawn"),
+    )
+    # Fold to one row per claim and day before providers come in; the first day also marks the first raise.
+    days = changes.groupBy("claim_id", "day").agg(F.sum("raised").alias("raised"), F.sum("withdrawn").alias("withdrawn"))
+    first = changes.groupBy("claim_id").agg(F.min("day").alias("first_day"))
+    per_day = (
+        days.join(first, "claim_id")
+        .join(enriched.select("claim_id", "provider_id"), "claim_id")
+        .groupBy("provider_id", "day")
+        .agg(
+            F.count_if(F.col("day") == F.col("first_day")).alias("new_alerts"),
+            F.sum("raised").alias("raised"),
+            F.sum("withdrawn").alias("withdrawn_alerts"),
+        )
+    )
+    so_far = Window.partitionBy("provider_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.select(
+        "provider_id", "day", "new_alerts", (F.col("raised") - F.col("new_alerts")).alias("reraised_alerts"),
+        "withdrawn_alerts", F.sum(F.col("raised") - F.col("withdrawn_alerts")).over(so_far).alias("open_alerts"),
+    )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +40,8 @@ def write_outputs(v: RiskViews, out: str) -> dict[str, str]:
             paths[name] = os.path.join(out, name)
             keyed(getattr(v, prop), key).write.mode("overwrite").parquet(paths[name])
         paths["payments"] = os.path.join(out, "payments")
-        L.flatten_payments(v.landings.payments).write.mode("overwrite").parquet(paths["payments"])
+        payments = L.distinct_records(L.flatten_payments(v.landings.payments))
+        payments.write.mode("overwrite").parquet(paths["payments"])
         return paths
 
 
@@ -68,15 +71,16 @@ def output_changes(before: RiskViews, after: RiskViews) -> dict[str, DataFrame]:
     }
 
 
-def output_changelog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Keyed changes to the four outputs when the day's valid wire records are added.
+@contextmanager
+def day_changes(spark: SparkSession, folder: str, out: str):
+    """The outputs before the day's valid wire records, and the written changes these records cause.
 
-    Writes ``out/changes/<output>`` (key, op, value) for each output and then a
-    completion marker ``out/_complete``; readers use a change set only when its
-    marker exists. Rerunning overwrites the same change sets.
+    Yields (views before, {output: written changes}). Changes go to
+    ``out/changes/<output>`` (key, op, value), followed by a completion marker
+    ``out/_complete``; readers use a change set only when its marker exists.
+    Rerunning overwrites the same change sets.
     """
     ensure_utc(spark)
-    out = out or run_dir(spark, "changelog")
     before = RiskViews.read(spark, folder)
     wire_out = os.path.join(out, "wire")
     ingest_wire(W.read_wire_log(spark, f"{folder}/wire_log.parquet"), wire_out)
@@ -97,17 +101,56 @@ def output_changelog(spark: SparkSession, folder: str, out: str | None = None) -
         for name, changes in output_changes(before, after).items():
             paths[name] = os.path.join(out, "changes", name)
             changes.write.mode("overwrite").parquet(paths[name])
+        spark.createDataFrame([(len(paths),)], "outputs int").write.mode("overwrite").json(
+            os.path.join(out, "_complete")
+        )
+        yield before, {name: spark.read.parquet(p) for name, p in paths.items()}
     finally:
         for df in shared:
             df.unpersist()
-    spark.createDataFrame([(len(paths),)], "outputs int").write.mode("overwrite").json(
-        os.path.join(out, "_complete")
+
+
+def output_changelog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Keyed changes to the four outputs when the day's valid wire records are added."""
+    with day_changes(spark, folder, out or run_dir(spark, "changelog")) as (_, changes):
+        parts = [df.select(F.lit(name).alias("output"), "key", "op") for name, df in changes.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+# Schema number of each output's records on the wire.
+OUTPUT_SCHEMA_NUMBERS = {"enriched": 201, "alerts": 202, "breaches": 203, "scores": 204}
+
+
+def topic_records(output: str, keyed_rows: DataFrame) -> DataFrame:
+    """Rows (key, value struct or NULL) as records of a compacted topic.
+
+    A value is framed as a zero byte, the schema number and the UTF-8 JSON of the
+    row with its key; a NULL value deletes the key. Rows without a key are left out.
+    """
+    head = F.lit(bytearray(b"\x00" + OUTPUT_SCHEMA_NUMBERS[output].to_bytes(4, "big")))
+    body = F.to_json(F.struct("key", "value.*"), {"ignoreNullFields": "false"})
+    return keyed_rows.where(F.col("key").isNotNull()).select(
+        F.lit(output).alias("topic"), "key",
+        F.when(F.col("value").isNotNull(), F.concat(head, F.encode(body, "UTF-8"))).alias("value"),
     )
-    parts = [
-        spark.read.parquet(p).select(F.lit(name).alias("output"), "key", "op")
-        for name, p in paths.items()
-    ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+
+
+def output_topic_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the four outputs as keyed records: first every row, then the day's changes.
+
+    Records go to the log ``out/log``, batch 1 before batch 2. Whoever reads it and
+    keeps the newest record per topic and key, without the deleted ones, has the
+    current tables. Rerunning overwrites the same batches.
+    """
+    out = out or run_dir(spark, "output-topics")
+    log = os.path.join(out, "log")
+    with day_changes(spark, folder, out) as (before, changes):
+        whole = {
+            name: getattr(before, prop).select(F.col(key).cast("string").alias("key"), F.struct("*").alias("value"))
+            for name, key, prop in OUTPUTS
+        }
+        for batch_no, rows in enumerate((whole, changes), 1):
+            records = reduce(DataFrame.unionByName, [topic_records(name, df) for name, df in rows.items()])
+            records.write.mode("overwrite").parquet(os.path.join(log, f"batch_no={batch_no}"))
+    schema = "topic string, key string, value binary, batch_no int"
+    return spark.read.schema(schema).parquet(log).select("topic", "batch_no", "key", "value")

@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WORD = compile_words(r"[{0}]*[^{0}]+|[{0}]+".format(r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
 #: Words that a worker remembers with their ids; beyond it the memory starts afresh.
 REMEMBERED = 500_000
+#: Longer words, such as whole sentences in scripts without blanks, are not remembered.
+LONGEST = 40
 
 
 class PerfectHash:
@@ -126,7 +128,9 @@ class Codec(dict):
                 ids += merge(raw, self.ranks)
             else:
                 ids.append(one)
-        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= LONGEST:
+            self[word] = packed
         return packed
 
     def encode(self, text: str) -> list[int]:

@@ -130,31 +130,39 @@ def learn_languages(docs: DataFrame) -> dict[str, np.ndarray]:
     return {k: v / np.linalg.norm(v) for k, v in sorted(prototypes.items()) if v.any()}
 
 
-def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], keep: list[str | Column] | None = None) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (the cosine, 0 to 1) to the columns ``keep`` of ``docs`` (default: all).
+def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
+    """The language of a text and its cosine, as a struct ``lang_pred, score``.
 
     A null text or one without a letter gets the language ``und`` and score 0, as
     does every text when no language was learned. Equal cosines go to the first
-    language by name. Only ``text`` is read for the prediction.
+    language by name.
     """
-    rows = docs.select(*(keep or ["*"]), F.col("text").alias("__text"))
     names = [*prototypes]
     matrix = np.array([prototypes[n] for n in names], np.float32).reshape(len(names), DIMENSIONS).T
-    kept = rows.drop("__text").schema
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start, texts in blocks(batch, "__text"):
+            found: list[str] = []
+            scores = [np.zeros(0)]
+            for _, texts in blocks(pa.record_batch({"text": batch}), "text"):
                 best, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
                 if names:
                     profile, lettered = profiles(texts)
                     cosine = (profile @ matrix) / np.maximum(np.linalg.norm(profile, axis=1), 1e-9)[:, None]
-                    top = cosine.argmax(1)
-                    best = [names[t] if ok else UNKNOWN for t, ok in zip(top, lettered, strict=True)]
+                    best = [names[t] if ok else UNKNOWN for t, ok in zip(cosine.argmax(1), lettered, strict=True)]
                     score = np.where(lettered, cosine.max(1).clip(0, 1), 0).astype(np.float64)
-                part = batch.slice(start, len(texts))
-                columns = [part.column(i) for i in range(len(kept))] + [pa.array(best, pa.string()), pa.array(score)]
-                yield pa.RecordBatch.from_arrays(columns, names=[*kept.names, "lang_pred", "score"])
+                found += best
+                scores.append(score)
+            yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
+
+    # Only the text goes to Python; Spark keeps the other columns of the row.
+    return F.arrow_udf(run, "struct<lang_pred: string, score: double>", F.ArrowUDFType.SCALAR_ITER)(text)
+
 
-    schema = type(kept)(list(kept.fields)).add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(run, schema)
+def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], keep: list[str | Column] | None = None) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` (0 to 1) to the columns ``keep`` of ``docs`` (default: all).
+
+    Only ``text`` is read for the prediction; see ``language_of``.
+    """
+    found = language_of(F.col("text"), prototypes)
+    return docs.select(*(keep or ["*"]), found.alias("__found")).select("*", "__found.*").drop("__found")

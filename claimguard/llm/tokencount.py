@@ -24,7 +24,8 @@ from claimguard.llm.textblocks import blocks
 BLANK = "▁"
 #: How much worse than the worst piece a character outside the vocabulary is.
 UNKNOWN = 10.0
-REMEMBERED = 500_000
+#: Words that a worker remembers with their counts, and how long they may be.
+REMEMBERED, LONGEST = 500_000, 40
 
 
 def read_pieces(model_path: str) -> tuple[tuple[str, float], ...]:
@@ -65,7 +66,8 @@ class Counter(dict):
                 # A character outside the vocabulary becomes one token for each of its bytes.
                 best, tokens = total, count[end - 1] + len(word[end - 1].encode())
             score[end], count[end] = best, tokens
-        self[word] = count[n]
+        if n <= LONGEST:
+            self[word] = count[n]
         return count[n]
 
     def count(self, text: str) -> int:

@@ -173,7 +173,7 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     members = roles.select("doc_id", "n_shingles", "step", "room", F.explode("keys").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     firsts = first_copies(described).select(F.col("first_id").alias("doc_id"))
-    shared = written(members.join(sizes, "bucket").join(firsts, "doc_id", "left_semi"), "shared-segments")
+    shared = written(members.join(sizes, "bucket"), "shared-segments").join(firsts, "doc_id", "left_semi")
     costly = shared.where(F.col("size") > COSTLY)
     short_of_room = costly.groupBy("doc_id", "step").agg(F.count("*").alias("found"), F.max("room").alias("room")).where("found > room")
     kept = shared.where(F.col("size") <= COSTLY).union(costly.join(short_of_room, ["doc_id", "step"], "left_semi").select(*shared.columns))

@@ -59,8 +59,8 @@ def signals_public(signals: DataFrame) -> DataFrame:
 
 
 def feed_order():
-    """Newest first, then kind and key ascending."""
-    return [F.col("event_ts").desc_nulls_last(), F.col("feed_type").asc(), F.col("key").asc()]
+    """Newest first by the whole seconds shown, then kind and key ascending."""
+    return [F.date_trunc("second", "event_ts").desc_nulls_last(), F.col("feed_type").asc(), F.col("key").asc()]
 FEED_COLUMNS = [
     "feed_type", "key", "claim_id", "provider_id", "severity", "alert_type", "breach_type",
     "message", "current_status", "event_time",
@@ -116,10 +116,10 @@ def claim_signal_counts(
 
 
 def claim_details(counts: DataFrame) -> DataFrame:
-    """Claims by alert count, breach count and submission time (all descending), then id."""
+    """Claims by alert count, breach count and submission time in whole seconds (all descending), then id."""
     order = [
         F.col("alert_count").desc(), F.col("breach_count").desc(),
-        F.col("submitted_ts").desc_nulls_last(), F.col("claim_id").asc(),
+        F.date_trunc("second", "submitted_ts").desc_nulls_last(), F.col("claim_id").asc(),
     ]
     return with_position(counts.select(*CLAIM_DETAIL_COLUMNS, "submitted_ts"), order).select(
         "position", *CLAIM_DETAIL_COLUMNS

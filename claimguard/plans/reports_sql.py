@@ -56,10 +56,10 @@ SELECT feed_type, key, claim_id, provider_id, severity, alert_type, breach_type,
 FROM signals"""
 
 ALERT_FEED_SQL = f"""{_OUTPUTS}
-SELECT CAST(row_number() OVER (ORDER BY ev_ts DESC NULLS LAST, feed_type, key) AS INTEGER)
+SELECT CAST(row_number() OVER (ORDER BY date_trunc('second', ev_ts) DESC NULLS LAST, feed_type, key) AS INTEGER)
          AS position, feed_type, key, claim_id, provider_id, severity, alert_type,
        breach_type, message, current_status, {fmt_sql('ev_ts')} AS event_time
-FROM signals ORDER BY ev_ts DESC NULLS LAST, feed_type, key LIMIT 20"""
+FROM signals ORDER BY date_trunc('second', ev_ts) DESC NULLS LAST, feed_type, key LIMIT 20"""
 
 SIGNAL_LABEL_SQL = f"""{_OUTPUTS}
 SELECT feed_type, key,
@@ -80,7 +80,7 @@ c AS (
   LEFT JOIN bsum b ON b.claim_id = e.claim_id
 )
 SELECT CAST(row_number() OVER (ORDER BY alert_count DESC, breach_count DESC,
-            sub_ts DESC NULLS LAST, claim_id) AS INTEGER) AS position,
+            date_trunc('second', sub_ts) DESC NULLS LAST, claim_id) AS INTEGER) AS position,
        claim_id, provider_id, priority, current_status, provider_risk_tier, alert_count,
        breach_count, max_severity, {fmt_sql('sub_ts')} AS submitted_at
 FROM c"""

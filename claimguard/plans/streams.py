@@ -10,6 +10,7 @@ restarts from its checkpoint when given the same ``out``.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,15 +110,15 @@ def _typed(df: DataFrame, **times: str) -> DataFrame:
 def refresh_from_snapshots(spark: SparkSession, engine: RiskStream, out: str, refresh_id: int) -> None:
     """Rebuild feed, leaderboard, claim table and KPIs from the current snapshots.
 
-    The refresh is written under ``refresh=<id>`` and published by writing the
-    pointer ``_current`` last; readers follow the pointer, so they never see a
-    half-written refresh.
+    Every refresh gets a folder of its own and is published by a marker written
+    last. Readers follow the newest marker, and earlier ones stay, so they never
+    meet a half-written refresh, nor none.
     """
     enriched = engine.current(spark, "enriched")
     alerts = engine.current(spark, "alerts")
     breaches = engine.current(spark, "breaches")
     scores = engine.current(spark, "scores")
-    folder = os.path.join(out, f"refresh={refresh_id}")
+    folder = os.path.join(out, f"refresh={refresh_id}-{uuid.uuid4().hex[:8]}")
     signals = R.signal_union(
         _typed(alerts, event_ts="event_time", submitted_ts="submitted_at"),
         _typed(breaches, event_ts="event_time", submitted_ts="submitted_at"),
@@ -132,15 +133,15 @@ def refresh_from_snapshots(spark: SparkSession, engine: RiskStream, out: str, re
     R.kpis(enriched, alerts, breaches, scores).write.mode("overwrite").parquet(
         os.path.join(folder, "kpis")
     )
-    spark.createDataFrame([(refresh_id,)], "refresh int").write.mode("overwrite").json(
-        os.path.join(out, "_current")
+    spark.createDataFrame([(folder,)], "folder string").write.mode("overwrite").json(
+        sinks.batch_path(os.path.join(out, "_published"), refresh_id)
     )
 
 
 def current_reports(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Read one report table of the published refresh."""
-    ref = spark.read.schema("refresh int").json(os.path.join(out, "_current")).first()["refresh"]
-    return spark.read.parquet(os.path.join(out, f"refresh={ref}", name))
+    marks = spark.read.schema(f"folder string, {sinks.BATCH_COLUMN} int").json(os.path.join(out, "_published"))
+    return spark.read.parquet(os.path.join(marks.orderBy(F.desc(sinks.BATCH_COLUMN)).first()["folder"], name))
 
 
 def stream_reports(

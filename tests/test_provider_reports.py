@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimguard.operators import providers
+from claimguard.operators.reports import claim_details
 from claimguard.plans import analytics, core, outputs, reports
 from claimguard.plans import providers as jobs
 from claimguard.plans.views import RiskViews
@@ -139,3 +140,17 @@ def test_published_outputs_rebuild_the_tables(spark, request, data, tmp_path):
     for name, key, prop in outputs.OUTPUTS:
         expected = {str(r[key]): r.asDict() for r in getattr(after, prop).collect() if r[key] is not None}
         assert current[name] == expected
+
+
+def test_order_ignores_hidden_fractions_of_a_second(spark):
+    rows = spark.createDataFrame(
+        [("B", "2024-01-01 10:00:00.9"), ("A", "2024-01-01 10:00:00.1"), ("C", "2024-01-01 10:00:01")], "claim_id string, t string"
+    )
+    blank = {c: F.lit(None).cast("string") for c in ("provider_id", "priority", "current_status", "provider_risk_tier", "max_severity", "submitted_at")}
+    counts = rows.withColumns({**blank, "alert_count": F.lit(0), "breach_count": F.lit(0), "submitted_ts": F.col("t").cast("timestamp")})
+    assert [r.claim_id for r in claim_details(counts).orderBy("position").collect()] == ["C", "A", "B"]
+
+
+def test_peer_clusters_of_no_providers(spark, tmp_path):
+    write_landings(str(tmp_path), [{}])
+    assert analytics.provider_peer_clusters(spark, str(tmp_path)).count() == 0

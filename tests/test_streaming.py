@@ -180,8 +180,10 @@ def test_stream_equals_batch_on_odd_rows(spark, odd_dir):
 def test_stream_reports_publish_whole_refreshes(spark, split_dir):
     out = tempfile.mkdtemp(prefix="reports-")
     kpis = streams.stream_reports(spark, split_dir, out=out, max_files=1).first()
-    current = spark.read.json(os.path.join(out, "reports", "_current")).first()["refresh"]
+    marks = spark.read.json(os.path.join(out, "reports", "_published"))
+    assert marks.count() == marks.select("folder").distinct().count() > 1
+    current = marks.orderBy(F.desc("batch_id")).first()["folder"]
     for name in ("alert_feed", "provider_leaderboard", "claim_details", "kpis"):
-        assert os.path.isdir(os.path.join(out, "reports", f"refresh={current}", name))
+        assert os.path.isdir(os.path.join(current, name))
     batch = reports_module.dashboard_refresh(spark, split_dir).first()
     assert kpis == batch

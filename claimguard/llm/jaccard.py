@@ -22,17 +22,24 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimguard.llm.components import written
 from claimguard.llm.neardup import first_copies, group_linked, shingle_sets
 from claimguard.llm.textblocks import blocks, mix
 
-#: Each band ends where sizes exceed its smallest by this factor.
-BAND_GROWTH = 1.25
+#: Each band ends where sizes exceed its smallest by this factor. Wide bands need more
+#: segments, narrow ones put each set into more bands; together they cost least near this.
+BAND_GROWTH = 1.6
 #: A segment shared by more documents than this is costly.
 COSTLY = 200
+#: One in so many documents is looked at for keys that a single task could not hold.
+PROBE = 64
+#: Such keys are found in at least one in so many of them, so their list has a bounded length.
+PROBE_SHARE = 1000
+#: Number of tasks over which the members of such a key are spread.
+SPREAD = 1024
 
 
 def _apart(size: int, percent: int) -> int:
@@ -148,6 +155,29 @@ def _describe(size: int, percent: int):
     return run
 
 
+def crowded_keys(probed: DataFrame) -> DataFrame:
+    """Keys (``bucket``) that a fixed share of the probed documents have in common.
+
+    They only decide how rows are spread over tasks, never which rows count.
+    """
+    least = max(20, probed.where("step = 0").count() // PROBE_SHARE)
+    return probed.select(F.explode("keys").alias("bucket")).groupBy("bucket").count().where(F.col("count") >= least).select("bucket")
+
+
+def shared_keys(roles: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Every key that two or more documents have: (doc_id, step, bucket, size).
+
+    Rows are shuffled once. Members of ``crowded`` keys, which are shared for
+    certain, need not meet for that and are spread over many tasks; their size is
+    only known to be above COSTLY.
+    """
+    keys = roles.select("doc_id", "step", F.explode("keys").alias("bucket"))
+    spread = F.when(F.col("crowded"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)))
+    placed = keys.join(F.broadcast(crowded.withColumn("crowded", F.lit(True))), "bucket", "left").select(*keys.columns, spread.alias("spread"))
+    size = F.when(F.col("spread").isNotNull(), F.lit(COSTLY + 1)).otherwise(F.count("*").over(Window.partitionBy("bucket", "spread")))
+    return placed.withColumn("size", size).where("size > 1").drop("spread")
+
+
 def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Connected groups of all documents linked by a Jaccard similarity of at least ``threshold``.
 
@@ -164,17 +194,18 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     """
     percent = round(threshold * 100)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    roles = texts.mapInArrow(
+    keyed = lambda rows: rows.mapInArrow(
         _describe(shingle_words, percent),
         "doc_id long, n_shingles long, content long, step int, room long, keys array<long>",
     )
-    # Keys outweigh the texts' other figures, so they are made again rather than stored.
-    described = written(roles.where("step = 0").select("doc_id", "n_shingles", "content"), "shingle-sets")
-    members = roles.select("doc_id", "n_shingles", "step", "room", F.explode("keys").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    firsts = first_copies(described).select(F.col("first_id").alias("doc_id"))
-    shared = written(members.join(sizes, "bucket"), "shared-segments").join(firsts, "doc_id", "left_semi")
+    # Keys outweigh everything else, so they are made again rather than stored.
+    roles = written(keyed(texts).drop("keys"), "shingle-sets")
+    described = roles.where("step = 0").select("doc_id", "n_shingles", "content")
+    shared = written(shared_keys(keyed(texts), crowded_keys(keyed(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(PROBE)) == 0)))), "shared-keys")
     costly = shared.where(F.col("size") > COSTLY)
-    short_of_room = costly.groupBy("doc_id", "step").agg(F.count("*").alias("found"), F.max("room").alias("room")).where("found > room")
+    found = costly.groupBy("doc_id", "step").agg(F.count("*").alias("found"))
+    short_of_room = found.join(roles.select("doc_id", "step", "room"), ["doc_id", "step"]).where("found > room")
     kept = shared.where(F.col("size") <= COSTLY).union(costly.join(short_of_room, ["doc_id", "step"], "left_semi").select(*shared.columns))
-    return group_linked(described, texts, kept.select("doc_id", "n_shingles", "bucket", "size"), shingle_words, threshold)
+    firsts = first_copies(described).select(F.col("first_id").alias("doc_id"), "n_shingles")
+    members = kept.join(firsts, "doc_id").select("doc_id", "n_shingles", "bucket", "size")
+    return group_linked(described, texts, members, shingle_words, threshold)

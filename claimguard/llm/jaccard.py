@@ -12,6 +12,10 @@ most g. A document with more empty segments also registers every segment with
 one shingle deleted, which finds a pair whose segments differ by one shingle.
 ``allocate`` picks the g with the fewest keys expected. No pair is lost either
 way, and every pair that meets is decided on the full sets.
+
+Two similar sets also agree in a known number of segments, most of them more than
+one. A document that shares fewer keys than that with all others together has no
+match and is dropped before its text is read again.
 """
 
 from __future__ import annotations
@@ -42,7 +46,7 @@ PROBE_SHARE = 1000
 SPREAD = 1024
 
 
-def _apart(size: int, percent: int) -> int:
+def _apart(size, percent: int):
     """Most shingles by which a set of ``size`` and one at least as large can differ."""
     return (size + 100 * size // percent) * (100 - percent) // (100 + percent)
 
@@ -86,10 +90,13 @@ def bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return np.array(edges[:-1]), np.array([p[0] for p in plans]), np.array([p[1] for p in plans]), np.array(apart)
 
 
-def segment_keys(sets: list[np.ndarray], band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(owner, key, room): keys under which each set is found in its given band.
+def segment_keys(
+    sets: list[np.ndarray], band: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(owner, key, room, need): keys under which each set is found in its given band.
 
     ``room`` is how many costly keys a set may still leave out, -1 for none.
+    ``need`` is how many keys it has in common with any set that matches it.
     """
     _, segments, spare, apart = (of_band[band] for of_band in bands(percent))
     sizes = np.array([len(s) for s in sets])
@@ -116,10 +123,28 @@ def segment_keys(sets: list[np.ndarray], band: np.ndarray, percent: int) -> tupl
         np.concatenate([of[whole], owner[shorter]]),
         np.concatenate([mix(total + tag)[whole], less]),
         np.where(crowded, -1, spare - empty),
+        np.maximum(1, segments - empty - _apart(sizes, percent)),
     )
 
 
-def _describe(size: int, percent: int):
+def _describe(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in blocks(batch, "text"):
+                sets = shingle_sets(texts, size)
+                content = np.array([mix(s).sum() if len(s) else 0 for s in sets], np.uint64)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch.column("doc_id").slice(start, len(texts)),
+                        "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                        "content": pa.array(content.view(np.int64)),
+                    }
+                )
+
+    return run
+
+
+def _keys(size: int, percent: int):
     edges = bands(percent)[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,30 +152,25 @@ def _describe(size: int, percent: int):
             for start, texts in blocks(batch, "text"):
                 sets = shingle_sets(texts, size)
                 count = np.array([len(s) for s in sets])
-                content = np.array([mix(s).sum() if len(s) else 0 for s in sets], np.uint64).view(np.int64)
                 ids = batch.column("doc_id").slice(start, len(texts))
                 high = np.searchsorted(edges, count, "right") - 1
                 low = np.searchsorted(edges, -(-percent * count // 100), "right") - 1
                 for step in range(int((high - low).max()) + 1):
-                    rows = np.flatnonzero(high - step >= low)
-                    keys, room = pa.nulls(len(rows), pa.list_(pa.int64())), np.zeros(len(rows), np.int64)
-                    full = np.flatnonzero(count[rows])
-                    if len(full):
-                        owner, key, left = segment_keys([sets[rows[i]] for i in full], high[rows[full]] - step, percent)
-                        room[full] = left
-                        order = np.argsort(full[owner], kind="stable")
-                        ends = np.cumsum(np.bincount(full[owner], minlength=len(rows)))
+                    rows = np.flatnonzero((high - step >= low) & (count > 0))
+                    if len(rows):
+                        owner, key, room, need = segment_keys([sets[i] for i in rows], high[rows] - step, percent)
+                        order = np.argsort(owner, kind="stable")
+                        ends = np.cumsum(np.bincount(owner, minlength=len(rows)))
                         keys = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), key[order].view(np.int64))
-                    yield pa.record_batch(
-                        {
-                            "doc_id": ids.take(pa.array(rows)),
-                            "n_shingles": pa.array(count[rows]),
-                            "content": pa.array(content[rows]),
-                            "step": pa.array(np.full(len(rows), step, np.int32)),
-                            "room": pa.array(room),
-                            "keys": keys,
-                        }
-                    )
+                        yield pa.record_batch(
+                            {
+                                "doc_id": ids.take(pa.array(rows)),
+                                "step": pa.array(np.full(len(rows), step, np.int32)),
+                                "room": pa.array(room.astype(np.int64)),
+                                "need": pa.array(need.astype(np.int64)),
+                                "keys": keys,
+                            }
+                        )
 
     return run
 
@@ -165,13 +185,13 @@ def crowded_keys(probed: DataFrame) -> DataFrame:
 
 
 def shared_keys(roles: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Every key that two or more documents have: (doc_id, step, bucket, size).
+    """Every key that two or more documents have: (doc_id, step, room, need, bucket, size).
 
     Rows are shuffled once. Members of ``crowded`` keys, which are shared for
     certain, need not meet for that and are spread over many tasks; their size is
     only known to be above COSTLY.
     """
-    keys = roles.select("doc_id", "step", F.explode("keys").alias("bucket"))
+    keys = roles.select("doc_id", "step", "room", "need", F.explode("keys").alias("bucket"))
     spread = F.when(F.col("crowded"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)))
     placed = keys.join(F.broadcast(crowded.withColumn("crowded", F.lit(True))), "bucket", "left").select(*keys.columns, spread.alias("spread"))
     size = F.when(F.col("spread").isNotNull(), F.lit(COSTLY + 1)).otherwise(F.count("*").over(Window.partitionBy("bucket", "spread")))
@@ -194,18 +214,17 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     """
     percent = round(threshold * 100)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    keyed = lambda rows: rows.mapInArrow(
-        _describe(shingle_words, percent),
-        "doc_id long, n_shingles long, content long, step int, room long, keys array<long>",
+    described = written(texts.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, content long"), "shingle-sets")
+    # Keys outweigh everything else, so they are made from the texts and never stored.
+    keyed = lambda rows: rows.mapInArrow(_keys(shingle_words, percent), "doc_id long, step int, room long, need long, keys array<long>")
+    probed = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(PROBE)) == 0)
+    shared = written(shared_keys(keyed(texts), crowded_keys(keyed(probed))), "shared-keys")
+    costly = F.col("size") > COSTLY
+    found = shared.groupBy("doc_id", "step").agg(
+        F.count("*").alias("found"), F.max("need").alias("need"), F.count_if(costly).alias("costly"), F.max("room").alias("room")
     )
-    # Keys outweigh everything else, so they are made again rather than stored.
-    roles = written(keyed(texts).drop("keys"), "shingle-sets")
-    described = roles.where("step = 0").select("doc_id", "n_shingles", "content")
-    shared = written(shared_keys(keyed(texts), crowded_keys(keyed(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(PROBE)) == 0)))), "shared-keys")
-    costly = shared.where(F.col("size") > COSTLY)
-    found = costly.groupBy("doc_id", "step").agg(F.count("*").alias("found"))
-    short_of_room = found.join(roles.select("doc_id", "step", "room"), ["doc_id", "step"]).where("found > room")
-    kept = shared.where(F.col("size") <= COSTLY).union(costly.join(short_of_room, ["doc_id", "step"], "left_semi").select(*shared.columns))
+    able = found.where("found >= need").select("doc_id", "step", (F.col("costly") > F.col("room")).alias("keeps_all"))
+    kept = shared.join(able, ["doc_id", "step"]).where(~costly | F.col("keeps_all"))
     firsts = first_copies(described).select(F.col("first_id").alias("doc_id"), "n_shingles")
     members = kept.join(firsts, "doc_id").select("doc_id", "n_shingles", "bucket", "size")
     return group_linked(described, texts, members, shingle_words, threshold)

@@ -190,7 +190,8 @@ def group_linked(described: DataFrame, texts: DataFrame, shared: DataFrame, size
     hubs = (
         shared.join(reach, "doc_id")
         .groupBy("bucket")
-        .agg(F.max(F.struct("reach", F.negative("doc_id").alias("id"))).alias("top"))
+        .agg(F.max(F.struct("reach", F.negative("doc_id").alias("id"))).alias("top"), F.count("*").alias("members"))
+        .where("members > 1")
         .select("bucket", F.negative("top.id").alias("hub"))
     )
     stars = written(shared.join(hubs, "bucket").select("hub", "doc_id", "n_shingles").distinct(), "stars")

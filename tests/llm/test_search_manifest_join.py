@@ -208,10 +208,11 @@ def test_similar_sets_always_share_a_key():
             other = np.concatenate([small[lost:], rng.integers(0, 1 << 63, gained, np.uint64)])
             pair = sorted([np.unique(small), np.unique(other)], key=len)
             band = np.full(2, np.searchsorted(edges, len(pair[0]), "right") - 1)
-            owner, key, room = jaccard.segment_keys(pair, band, 80)
+            owner, key, room, need = jaccard.segment_keys(pair, band, 80)
             common = np.intersect1d(key[owner == 0], key[owner == 1])
             # A set may leave out as many costly keys as it has room for, and must still be found.
             assert len(common) > max(room.max(), 0)
+            assert len(common) >= need.max()
 
 
 def test_jaccard_groups_of_nothing_and_repeated_rows(spark):

@@ -1,11 +1,11 @@
-"""Provider reports: time spent in each status, denial patterns, pattern alerts and payments."""
+"""Reports per provider and member: time in each status, denials, pattern alerts, payments, billing frequency."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimguard.functions.times import utc_text
+from claimguard.functions.times import hours_between, utc_text
 from claimguard.operators.ordering import range_slices
 from claimguard.sources.landings import distinct_records
 
@@ -155,3 +155,46 @@ def payment_reconciliation(payments: DataFrame, enriched_state: DataFrame) -> Da
             total(F.greatest(F.coalesce(F.col("_paid") - amount, zero), zero)).alias("overpaid_amount"),
         )
     )
+
+
+def member_claim_frequency(enriched_state: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Claims and distinct providers per member and month of submission, with outliers flagged.
+
+    A member is flagged when their claims or their providers lie more than
+    ``deviations`` standard deviations above the mean of all members billed in
+    that month. Both lines are the same for the whole month, so whoever has at
+    least the figures of a flagged member is flagged too. Sums of whole numbers
+    set the lines, which makes them independent of the order of addition.
+    """
+    claims = enriched_state.where("claim_id is not null and member_id is not null")
+    members = claims.groupBy("member_id", F.trunc("submitted_ts", "month").alias("month")).agg(
+        F.count("*").alias("claims"), F.countDistinct("provider_id").alias("providers")
+    )
+
+    def line(name: str):
+        mean = F.sum(name) / F.count("*")
+        return mean + deviations * F.sqrt(F.greatest(F.sum(F.col(name) * F.col(name)) / F.count("*") - mean * mean, F.lit(0.0)))
+
+    lines = members.groupBy("month").agg(line("claims").alias("_claims"), line("providers").alias("_providers"))
+    return members.join(lines, "month").select(
+        "member_id", "month", "claims", "providers",
+        ((F.col("claims") > F.col("_claims")) | (F.col("providers") > F.col("_providers"))).alias("flagged"),
+    )
+
+
+def document_turnaround(enriched_state: DataFrame, document_records: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Approximate median and 90th percentile of hours from submission to first document, per provider and type.
+
+    Hours are negative when the document came before the claim. Ranks are off by
+    at most ``1 / accuracy`` of the group, which is summarised before the shuffle.
+    Claims without a document of a type, and documents of unknown claims, do not count.
+    """
+    first = document_records.groupBy("claim_id", "document_type").agg(F.min("uploaded_ts").alias("_first"))
+    hours = hours_between(F.col("_first"), F.col("submitted_ts"))
+    return (
+        enriched_state.select("claim_id", "provider_id", "submitted_ts")
+        .join(first, "claim_id")
+        .groupBy("provider_id", "document_type")
+        .agg(F.count("*").alias("documented_claims"), F.percentile_approx(hours, [0.5, 0.9], accuracy).alias("_q"))
+        .select("provider_id", "document_type", "documented_claims", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
+    )

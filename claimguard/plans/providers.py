@@ -38,3 +38,14 @@ def payment_reconciliation(spark: SparkSession, folder: str, out: str | None = N
     out = out or run_dir(spark, "payment-reconciliation")
     P.unmatched_payments(payments, v.enriched_state).write.mode("overwrite").parquet(os.path.join(out, "unmatched_payments"))
     return P.payment_reconciliation(payments, v.enriched_state)
+
+
+def member_claim_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Members billed unusually often, or by unusually many providers, in a month."""
+    return P.member_claim_frequency(RiskViews.read(spark, folder).enriched_state)
+
+
+def document_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    """How long providers take to send the first document of each type."""
+    v = RiskViews.read(spark, folder)
+    return P.document_turnaround(v.enriched_state, v.document_records)

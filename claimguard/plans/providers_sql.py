@@ -98,3 +98,13 @@ SELECT provider_id, day, count(*) FILTER (WHERE is_first) AS new_alerts,
         OVER (PARTITION BY provider_id ORDER BY day))::BIGINT AS open_alerts
 FROM raises JOIN owners USING (claim_id) WHERE raised OR withdrawn
 GROUP BY provider_id, day"""
+
+MEMBER_CLAIM_FREQUENCY_SQL = f"""{RULES_CTE},
+members AS (
+  SELECT member_id, date_trunc('month', sub_ts)::DATE AS month, count(*) AS claims, count(DISTINCT provider_id) AS providers
+  FROM enriched WHERE claim_id IS NOT NULL AND member_id IS NOT NULL GROUP BY ALL
+)
+SELECT member_id, month, claims, providers,
+       claims > avg(claims) OVER w + 3 * stddev_pop(claims) OVER w + 1e-9
+       OR providers > avg(providers) OVER w + 3 * stddev_pop(providers) OVER w + 1e-9 AS flagged
+FROM members WINDOW w AS (PARTITION BY month)"""

@@ -154,3 +154,31 @@ def test_order_ignores_hidden_fractions_of_a_second(spark):
 def test_peer_clusters_of_no_providers(spark, tmp_path):
     write_landings(str(tmp_path), [{}])
     assert analytics.provider_peer_clusters(spark, str(tmp_path)).count() == 0
+
+
+def test_members_billed_unusually_often_or_by_many_providers_are_flagged(spark):
+    month = dt.datetime(2024, 2, 10)
+    # Made-up members: M0 to M29 have one claim each, OFTEN has nine with one provider, MANY has nine with nine.
+    rows = [(f"C{i}", f"M{i}", "P0", month) for i in range(30)]
+    rows += [(f"O{i}", "OFTEN", "P0", month) for i in range(9)] + [(f"N{i}", "MANY", f"P{i}", month) for i in range(9)]
+    rows += [("X1", None, "P0", month), (None, "M1", "P0", month), ("Y1", "M0", None, dt.datetime(2024, 3, 31, 23))]
+    claims = spark.createDataFrame(rows, "claim_id string, member_id string, provider_id string, submitted_ts timestamp")
+    got = {(r.member_id, r.month): (r.claims, r.providers, r.flagged) for r in providers.member_claim_frequency(claims).collect()}
+    february = dt.date(2024, 2, 1)
+    assert len(got) == 33
+    assert got["OFTEN", february] == (9, 1, True) and got["MANY", february] == (9, 9, True)
+    assert got["M1", february] == (1, 1, False) and got["M0", dt.date(2024, 3, 1)] == (1, 0, False)
+
+
+def test_document_turnaround(spark):
+    start = dt.datetime(2024, 2, 10)
+    after = lambda hours: start + dt.timedelta(hours=hours)
+    claims = spark.createDataFrame(
+        [(f"C{i}", "PA", start) for i in range(5)] + [("D", None, start), ("E", "PA", start)],
+        "claim_id string, provider_id string, submitted_ts timestamp",
+    )
+    # The second upload of a type, and the document of an unknown claim, change nothing.
+    uploads = [(f"C{i}", "invoice", after(i - 1)) for i in range(5)] + [("C0", "invoice", after(90)), ("D", None, after(2)), ("GONE", "invoice", after(1))]
+    documents = spark.createDataFrame(uploads, "claim_id string, document_type string, uploaded_ts timestamp")
+    got = {tuple(r) for r in providers.document_turnaround(claims, documents).collect()}
+    assert got == {("PA", "invoice", 5, 1.0, 3.0), (None, None, 1, 2.0, 2.0)}

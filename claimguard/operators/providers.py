@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimguard.functions.times import hours_between, utc_text
+from claimguard.functions.times import utc_text
 from claimguard.operators.ordering import range_slices
 from claimguard.sources.landings import distinct_records
 
@@ -185,12 +185,12 @@ def member_claim_frequency(enriched_state: DataFrame, deviations: float = 3.0) -
 def document_turnaround(enriched_state: DataFrame, document_records: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of hours from submission to first document, per provider and type.
 
-    Hours are negative when the document came before the claim. Ranks are off by
+    Both times count in whole seconds. Hours are negative when the document came before the claim. Ranks are off by
     at most ``1 / accuracy`` of the group, which is summarised before the shuffle.
     Claims without a document of a type, and documents of unknown claims, do not count.
     """
     first = document_records.groupBy("claim_id", "document_type").agg(F.min("uploaded_ts").alias("_first"))
-    hours = hours_between(F.col("_first"), F.col("submitted_ts"))
+    hours = (F.unix_seconds("_first") - F.unix_seconds("submitted_ts")) / 3600
     return (
         enriched_state.select("claim_id", "provider_id", "submitted_ts")
         .join(first, "claim_id")

@@ -240,5 +240,34 @@ def test_license_notices_and_their_differences(spark):
     assert texts[0][rows[0].start : rows[0].end] == "Released under the MIT License"
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("Licensed under the MIT License", ["MIT"]),
+        ("# SPDX-License-Identifier: MIT\n# Licensed under CC-BY-4.0", ["MIT", "CC-BY-4.0"]),
+        ("This work is licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+        ("This work is licensed under the GNU General Public License, version 7", []),
+        (
+            "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General"
+            " Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your"
+            " option) any later version.",
+            ["GPL-3.0"],
+        ),
+        ("A driving license is needed. " * 2000 + "All rights reserved.", ["proprietary"]),
+    ],
+)
+def test_common_license_wordings(text, expected):
+    assert [name for name, *_ in licenses.notices(text)] == expected
+
+
+def test_every_known_notice_is_found_inside_other_text():
+    for template in licenses._templates()[0]:
+        for notice in template.notices:
+            wording = " ".join(notice)
+            text = f"We wrote this tool last year. {wording}. More text follows here."
+            start = text.index(wording)
+            assert licenses.notices(text) == [(template.name, start, start + len(wording), "")]
+
+
 def test_held_out_share_is_stable(spark):
     assert spark.range(3).select(F.crc32(F.col("id").cast("string")).alias("c")).collect()[2].c == zlib.crc32(b"2")

@@ -155,8 +155,10 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
                 scores.append(score)
             yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
-    # Only the text goes to Python; Spark keeps the other columns of the row.
-    return F.arrow_udf(run, "struct<lang_pred: string, score: double>", F.ArrowUDFType.SCALAR_ITER)(text)
+    # Only the text goes to Python; Spark keeps the other columns of the row. Marked as
+    # nondeterministic, since Spark would otherwise predict a second time to filter on the result.
+    found = F.arrow_udf(run, "struct<lang_pred: string, score: double>", F.ArrowUDFType.SCALAR_ITER)
+    return found.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], keep: list[str | Column] | None = None) -> DataFrame:

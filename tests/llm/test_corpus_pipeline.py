@@ -45,6 +45,11 @@ def test_language_stage(spark, docs):
     assert {tuple(r)[5:] for r in kept.collect()} == {CLASH}
 
 
+def test_language_is_predicted_once_per_text(spark, docs):
+    kept = pipeline.keep_known_languages(spark, docs, "")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_near_duplicate_stage(spark, docs):
     kept = pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.schema.names == docs.schema.names

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from claimguard.operators.ordering import range_slices
 from claimguard.operators.rules import ALERT_ID_PREFIX
 from claimguard.sources.contracts import OPEN_STATUSES
-from claimguard.sources.landings import distinct_records
 
 
 #: Arrival order of a claim's records.
@@ -31,17 +30,15 @@ def alert_history(
     running counts and latest status of the claim's earlier slices as a carry.
     """
     cols = ["claim_id", "log_time", "_table", "log_offset", "log_partition", "_status"]
-    subs = distinct_records(submission_records, ["claim_id", "log_time"]).select(
+    subs = submission_records.select(
         "claim_id", "log_time", F.lit(0).alias("_table"), "log_offset", "log_partition",
         F.lit(None).cast("struct<event_ts:timestamp,log_offset:bigint,log_partition:int,new_status:string>").alias("_status"),
     )
-    stats = distinct_records(
-        status_records, ["claim_id", "log_time", "event_ts", "new_status"]
-    ).select(
+    stats = status_records.select(
         "claim_id", "log_time", F.lit(1).alias("_table"), "log_offset", "log_partition",
         F.struct("event_ts", "log_offset", "log_partition", "new_status").alias("_status"),
     )
-    docs = distinct_records(document_records, ["claim_id", "log_time"]).select(
+    docs = document_records.select(
         "claim_id", "log_time", F.lit(2).alias("_table"), "log_offset", "log_partition",
         F.lit(None).cast("struct<event_ts:timestamp,log_offset:bigint,log_partition:int,new_status:string>").alias("_status"),
     )
@@ -53,17 +50,20 @@ def alert_history(
     order = ARRIVAL
     sliced = range_slices(events, [F.col("claim_id")] + [F.col(c) for c in order])
 
-    # Running state within each slice of a claim's history.
-    upto = Window.partitionBy("_pid", "claim_id").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    sliced = (
-        sliced.withColumn("_l_sub", F.sum("_is_sub").over(upto))
-        .withColumn("_l_doc", F.sum("_is_doc").over(upto))
-        .withColumn("_l_status", F.max("_status").over(upto))
-    )
-    # Carry from the claim's earlier slices: one summary row per slice and claim.
-    tot = sliced.groupBy("_pid", "claim_id").agg(
+    # Running state within each slice of a claim's history; a single sort serves both windows.
+    # Replayed rows share a slice, so they are dropped there.
+    by_row = Window.partitionBy("_pid", "claim_id").orderBy(*order)
+    running = sliced.distinct().withColumns({
+        "_l_sub": F.sum("_is_sub").over(by_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_l_doc": F.sum("_is_doc").over(by_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_l_status": F.max("_status").over(by_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_p_status": F.max("_status").over(by_row.rowsBetween(Window.unboundedPreceding, -1)),
+    })
+    # Carry from a claim's earlier slices. Only a slice's first and last claim can reach
+    # into another slice, so this table has at most two rows per slice. Replayed rows do not matter here.
+    spread = sliced.groupBy("claim_id").agg(F.min("_pid").alias("_low"), F.max("_pid").alias("_high"))
+    spread = spread.where("_low < _high").select("claim_id")
+    tot = sliced.join(F.broadcast(spread), "claim_id", "left_semi").groupBy("_pid", "claim_id").agg(
         F.sum("_is_sub").alias("_t_sub"), F.sum("_is_doc").alias("_t_doc"),
         F.max("_status").alias("_t_status"),
     )
@@ -81,40 +81,41 @@ def alert_history(
         status = F.coalesce(status_struct["new_status"], F.lit("submitted"))
         return (subs_seen > 0) & status.isin(*OPEN_STATUSES) & ~(docs_seen > 0)
 
-    j = sliced.join(carry, ["_pid", "claim_id"], "left")
+    j = running.join(F.broadcast(carry), ["_pid", "claim_id"], "left")
     zero = F.lit(0).cast("long")
-    c_sub, c_doc = F.coalesce("_c_sub", zero), F.coalesce("_c_doc", zero)
-    exists = alert_exists(
-        c_sub + F.col("_l_sub"), c_doc + F.col("_l_doc"),
-        F.greatest(F.col("_c_status"), F.col("_l_status")),
-    )
-    before_slice = F.when(
-        F.col("_c_sub").isNotNull(), alert_exists(c_sub, c_doc, F.col("_c_status"))
-    ).otherwise(F.lit(False))
-    by_row = Window.partitionBy("_pid", "claim_id").orderBy(*order)
-    flagged = j.withColumn("exists", exists).withColumn(
-        "_before", F.coalesce(F.lag("exists").over(by_row), before_slice)
+    subs_seen = F.coalesce("_c_sub", zero) + F.col("_l_sub")
+    docs_seen = F.coalesce("_c_doc", zero) + F.col("_l_doc")
+    exists = alert_exists(subs_seen, docs_seen, F.greatest("_c_status", "_l_status"))
+    existed = alert_exists(
+        subs_seen - F.col("_is_sub"), docs_seen - F.col("_is_doc"), F.greatest("_c_status", "_p_status")
     )
-    return flagged.select(
+    return j.withColumns({"exists": exists, "_before": existed}).select(
         "claim_id", *order, "exists",
         (F.col("exists") & ~F.col("_before")).alias("raised"),
         (~F.col("exists") & F.col("_before")).alias("withdrawn"),
     )
 
 
-def alert_lifecycle(history: DataFrame) -> DataFrame:
-    """Per alert ever raised: how often, when first, and whether it is open now."""
-    per_claim = history.groupBy("claim_id").agg(
+def alert_lifecycle(
+    submission_records: DataFrame, status_records: DataFrame, document_records: DataFrame
+) -> DataFrame:
+    """Per alert ever raised: how often, when first, and whether it is open now.
+
+    Raises and withdrawals take turns, so an alert is open when it was raised more
+    often than withdrawn.
+    """
+    history = alert_history(submission_records, status_records, document_records)
+    per_claim = history.where(F.col("raised") | F.col("withdrawn")).groupBy("claim_id").agg(
         F.count_if("raised").alias("raised_count"),
+        F.count_if("withdrawn").alias("_withdrawn"),
         F.min(F.when(F.col("raised"), F.col("log_time"))).alias("first_raised_at"),
-        F.max(F.struct(*[F.col(c) for c in ARRIVAL], F.col("exists"))).alias("_last"),
     )
-    return per_claim.where(F.col("raised_count") > 0).select(
+    return per_claim.select(
         F.concat(F.lit(ALERT_ID_PREFIX), F.col("claim_id")).alias("alert_id"),
         "claim_id",
         F.col("raised_count").cast("bigint").alias("raised_count"),
         "first_raised_at",
-        F.col("_last.exists").alias("is_open"),
+        (F.col("raised_count") > F.col("_withdrawn")).alias("is_open"),
     )
 
 

@@ -9,6 +9,7 @@ import math
 from pyspark.sql import functions as F
 
 from claimguard.functions.times import hours_between
+from claimguard.operators import ordering
 from claimguard.plans import core, reports, timeaware
 from claimguard.plans.views import RiskViews
 
@@ -83,3 +84,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "member_id" not in plan
     assert "PushedFilters: [IsNotNull(payload)" in plan
     assert "ReadSchema: struct<payload:struct<claim_id:string,new_status:string,reason:string" in plan
+
+
+def test_slices_get_more_tasks_with_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 50)
+    rows = spark.range(1000).withColumn("claim_id", F.col("id").cast("string"))
+    assert ordering.range_slices(rows, [F.col("claim_id"), F.col("id")]).rdd.getNumPartitions() == 20

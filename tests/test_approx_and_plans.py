@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -90,3 +91,10 @@ def test_slices_get_more_tasks_with_more_rows(spark, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 50)
     rows = spark.range(1000).withColumn("claim_id", F.col("id").cast("string"))
     assert ordering.range_slices(rows, [F.col("claim_id"), F.col("id")]).rdd.getNumPartitions() == 20
+
+
+def test_member_reach_gets_more_tasks_with_more_rows(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 50)
+    submissions = RiskViews.read(spark, small_dir).landings.submissions
+    reach = _plan(timeaware.provider_member_reach_approx(spark, small_dir))
+    assert re.search(rf"hashpartitioning\(provider_id#\d+, {-(-submissions.count() // 50)}\), REPARTITION_BY_NUM", reach)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimguard.functions.times import hours_between
 from claimguard.operators import ordering
-from claimguard.plans import core, reports, timeaware
+from claimguard.plans import core, quality, reports, timeaware
 from claimguard.plans.views import RiskViews
 
 
@@ -98,3 +98,8 @@ def test_member_reach_gets_more_tasks_with_more_rows(spark, small_dir, monkeypat
     submissions = RiskViews.read(spark, small_dir).landings.submissions
     reach = _plan(timeaware.provider_member_reach_approx(spark, small_dir))
     assert re.search(rf"hashpartitioning\(provider_id#\d+, {-(-submissions.count() // 50)}\), REPARTITION_BY_NUM", reach)
+
+
+def test_orphans_are_found_without_sorting_events(spark, small_dir):
+    plan = _plan(quality.orphan_events(spark, small_dir))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

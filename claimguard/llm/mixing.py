@@ -71,28 +71,22 @@ def mix_sources(
     """
     rows = docs.drop(*ADDED).withColumn("size", word_count(F.col("text")))
     # Size classes 9 percent apart: a few hundred at most, since a text has at most 2**31 bytes.
-    size_class = F.floor(F.log2(F.col("size") + 1) * 8).cast("int")
-    salt = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SALTS)).cast("int")
-    groups = written(
-        rows.groupBy("source", size_class.alias("__class"), salt.alias("__salt")).agg(F.sum("size").alias("size"), F.count("*").alias("__rows")),
-        "groups",
-    )
-    targets = source_targets(groups.select("source", "size"), weights, share, limit)
-    earlier = Window.partitionBy("source").orderBy("__class", "__salt").rowsBetween(Window.unboundedPreceding, -1)
-    starts = groups.select(
-        F.col("source").alias("__source"), "__class", "__salt", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before")
-    )
-    starts = starts.join(targets, F.col("__source").eqNullSafe(F.col("source"))).drop("source")
+    size_class = F.floor(F.log2(F.col("size") + 1) * 8).cast("int").alias("class")
+    salt = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SALTS)).cast("int").alias("salt")
+    # One key for numbering and joining, so that texts move once. Structs are equal where their nulls are, too.
+    group = F.struct("source", size_class, salt)
+    groups = written(rows.groupBy(group.alias("__group")).agg(F.sum("size").alias("size"), F.count("*").alias("__rows")), "groups")
+    targets = source_targets(groups.select("__group.source", "size"), weights, share, limit)
+    earlier = Window.partitionBy("__group.source").orderBy("__group.class", "__group.salt").rowsBetween(Window.unboundedPreceding, -1)
+    starts = groups.select("__group", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
+    starts = starts.join(targets, F.col("__group.source").eqNullSafe(F.col("source"))).drop("source")
     # Numbers within a group, then over the source by what stands before the group.
-    within = Window.partitionBy("source", "__class", "__salt").orderBy("size", "doc_id")
-    numbered = rows.withColumns({"__class": size_class, "__salt": salt}).withColumn("__nth", F.row_number().over(within))
-    joined = numbered.alias("d").join(
-        starts.alias("g"),
-        F.col("d.source").eqNullSafe(F.col("g.__source")) & (F.col("d.__class") == F.col("g.__class")) & (F.col("d.__salt") == F.col("g.__salt")),
-    )
+    within = Window.partitionBy("__group").orderBy("size", "doc_id")
+    numbered = rows.withColumn("__group", group).withColumn("__nth", F.row_number().over(within))
+    joined = numbered.alias("d").join(starts.alias("g"), F.col("d.__group") == F.col("g.__group"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # A multiple of 1/65536 adds to whole rates without rounding.
-    offset = F.pmod(F.xxhash64(F.col("g.__source"), F.lit(seed)), F.lit(65536)) / 65536.0
+    offset = F.pmod(F.xxhash64("g.__group.source", F.lit(seed)), F.lit(65536)) / 65536.0
     nth = F.col("__before") + F.col("__nth")
     copies = F.floor(offset + rate * nth) - F.floor(offset + rate * (nth - 1))
     return joined.select(*[F.col(f"d.`{c}`") for c in rows.columns], "source_size", "target", copies.cast("long").alias("copies"))

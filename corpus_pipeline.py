@@ -53,10 +53,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents without words are alone in their group and stay. Rows that repeat
     an id, or have none, are kept once each unless they are equal in all columns.
     """
-    kept = near_duplicates(docs.select("doc_id", "text")).where("kept").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    kept = written(kept, "kept")
-    of = lambda rows: docs.join(kept.where(rows).select(F.col("doc_id").alias("__kept")), F.col("doc_id") == F.col("__kept"), "left_semi")
-    single, repeated = of("rows = 1"), of("rows > 1")
+    kept = near_duplicates(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.count_if("kept").alias("rows"))
+    # Most ids are kept once. Only the others are looked up, so that texts stay where they are while those are few.
+    others = written(kept.where("rows <> 1"), "others")
+    ids = lambda rows: others.where(rows).select(F.col("doc_id").alias("__other"))
+    single = docs.where("doc_id is not null").join(ids("true"), F.col("doc_id") == F.col("__other"), "left_anti")
+    repeated = docs.join(ids("rows > 1"), F.col("doc_id") == F.col("__other"), "left_semi")
     return single.union(repeated.union(docs.where("doc_id is null")).distinct())
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import resource
 
 import pytest
@@ -37,6 +38,23 @@ def ids(df):
     return sorted((r.doc_id for r in df.collect()), key=lambda i: (i is None, i))
 
 
+def texts_moved(df, capsys):
+    """How many exchanges of a plan carry texts."""
+    capsys.readouterr()
+    df.explain("formatted")
+    return len(re.findall(r"\) Exchange\nInput [^\n]*\btext#", capsys.readouterr().out))
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Only tables below 4 kB are sent to every task, as if the corpus were large."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "4000")
+    yield
+    spark.conf.set(name, before)
+
+
 def test_language_stage(spark, docs):
     kept = pipeline.keep_known_languages(spark, docs, "")
     assert kept.schema.names == docs.schema.names
@@ -56,6 +74,17 @@ def test_near_duplicate_stage(spark, docs):
     assert ids(kept) == [1, 3, 4, 5, 6, 7, 8, None]
 
 
+def test_near_duplicate_stage_moves_only_repeated_rows(spark, small_broadcasts, capsys, tmp_path):
+    # Invented texts, all different but for the last two.
+    text = F.sha2(F.least("id", F.lit(5998)).cast("string"), 256)
+    spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text")).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    kept = pipeline.drop_near_duplicates(spark, docs, "")
+    # The one exchange removes equal rows among those that repeat an id or have none.
+    assert texts_moved(kept, capsys) == 1
+    assert ids(kept) == list(range(5999))
+
+
 def test_personal_data_stage(spark, docs):
     rows = pipeline.mask_personal_data(spark, docs, "").collect()
     assert len(rows) == docs.count() and {tuple(r)[5:] for r in rows} == {CLASH}
@@ -74,6 +103,10 @@ def test_mixing_stage(spark, docs):
     assert abs(counts["b"] - 600 * 5 / 7) <= 1 and abs(counts[None] - 600 * 2 / 7) <= 1
 
 
+def test_mixing_stage_moves_texts_once(spark, docs, small_broadcasts, capsys):
+    assert texts_moved(pipeline.mix_to_targets(spark, docs, ""), capsys) == 1
+
+
 def test_whole_pipeline(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     rows = pipeline.run(spark, str(tmp_path)).collect()
